@@ -114,3 +114,19 @@ def encode(columns: list[str]) -> Column:
     every field of the record.
     """
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+
+
+def read_fields(payload: Column | str, record: list[tuple[str, str]]) -> Column:
+    """Lenient read of a record's fields by exact name into a typed struct.
+
+    For trusted output records (the changelog): unknown fields are ignored,
+    and a number field that is not a number reads as null.  Null when the
+    payload is not a JSON object.
+    """
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    raw = F.from_json(payload, _text_schema(record))
+    fields = []
+    for name, kind in record:
+        value, _ = _typed(raw.getField(name), kind)
+        fields.append(value.alias(name))
+    return F.when(F.json_object_keys(payload).isNotNull(), F.struct(*fields))

@@ -24,10 +24,12 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per ``(topic_part, msg_offset)``.
 
-    Repeated rows of one message are exact copies, so keeping any one of them
-    is exact.  The dedup runs as a hash aggregate with map-side combine.
+    Repeated rows of one message are exact copies, so a distinct over the
+    whole row is the same as a dedup on the pair, and it runs as a hash
+    aggregate with map-side combine (a dedup on the pair alone would keep
+    the payload in a sort-based aggregate).
     """
-    return df.dropDuplicates(MESSAGE_ID)
+    return df.distinct()
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
