@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweather.operators.joins import cross_with_calendar, salted_join
+
+__all__ = ["salted_join", "cross_with_calendar"]
 from geoweather.operators.weather import STATS, mean_of
 from geoweather.schemas import DAY_FIELDS, HOTEL_ATTRS
 
@@ -36,16 +38,16 @@ def on_calendar(cell_stats: DataFrame, days: DataFrame, days_bounded: bool) -> D
     return cell_stats.join(cal, on="wthr_date", how="left_semi")
 
 
-def stats_by_hotel(
+def hotel_day_sums(
     hotel_cells: DataFrame,
     cell_stats: DataFrame,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
-    """``(Id, by_date)``: a map from date to the Id's summed day statistics.
+    """``(Id, wthr_date, STATS)`` summed over the Id's cells.
 
     ``hotel_cells`` has ``Id, cell, copies``; ``cell_stats`` has ``cell,
     wthr_date`` and the ``STATS`` columns.  Every statistic is multiplied by
-    ``copies`` and summed over the Id's cells.
+    ``copies``.  The result is hash partitioned by Id.
     """
     joined = salted_join(hotel_cells, cell_stats, on=["cell"], buckets=salt_buckets, salt_by=["Id"])
     scaled = joined.select(
@@ -53,12 +55,20 @@ def stats_by_hotel(
         "wthr_date",
         *[(F.col(s) * F.col("copies")).alias(s) for s in STATS],
     )
-    # One shuffle on Id serves both aggregations below.
-    per_day = (
-        scaled.repartition("Id")
-        .groupBy("Id", "wthr_date")
-        .agg(*[F.sum(s).alias(s) for s in STATS])
-    )
+    return scaled.repartition("Id").groupBy("Id", "wthr_date").agg(*[F.sum(s).alias(s) for s in STATS])
+
+
+def stats_by_hotel(
+    hotel_cells: DataFrame,
+    cell_stats: DataFrame,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """``(Id, by_date)``: a map from date to the Id's summed day statistics.
+
+    The map holds at most one entry per calendar day.  One shuffle on Id
+    serves both the per-day sums and the per-Id map.
+    """
+    per_day = hotel_day_sums(hotel_cells, cell_stats, salt_buckets)
     return per_day.groupBy("Id").agg(
         F.map_from_entries(F.collect_list(F.struct("wthr_date", F.struct(*STATS)))).alias("by_date")
     )

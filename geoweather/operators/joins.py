@@ -53,3 +53,31 @@ def cross_with_calendar(
     b_days = days.withColumn(SALT, F.pmod(F.xxhash64(*days.columns), F.lit(buckets)).cast("int"))
     b_left = left.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return b_left.join(b_days, on=SALT).drop(SALT)
+
+
+def band_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_ts: str,
+    right_ts: str,
+    within_seconds: float,
+    max_broadcast_rows: int = 200_000,
+) -> DataFrame:
+    """Pairs whose timestamps differ by at most ``within_seconds`` (inclusive).
+
+    ``right`` is broadcast when it has at most ``max_broadcast_rows`` rows
+    (checked with one count).  Otherwise both sides are bucketed by the window
+    width: each ``right`` row goes to its bucket, each ``left`` row is copied
+    to its own and the two neighbouring buckets, and the equi-join on the
+    bucket is followed by the exact time condition, so every pair is found
+    once and no pair outside neighbouring buckets is ever formed.
+    """
+    diff = F.abs(F.unix_micros(F.col(left_ts)) - F.unix_micros(F.col(right_ts)))
+    cond = diff <= F.lit(int(within_seconds * 1_000_000))
+    if right.count() <= max_broadcast_rows:
+        return left.join(F.broadcast(right), cond, "inner")
+    width = int(within_seconds * 1_000_000)
+    r = right.withColumn("__band", F.floor(F.unix_micros(F.col(right_ts)) / width))
+    own = F.floor(F.unix_micros(F.col(left_ts)) / width)
+    l = left.withColumn("__band", F.explode(F.array(own - 1, own, own + 1)))
+    return l.join(r, on="__band").where(cond).drop("__band")
