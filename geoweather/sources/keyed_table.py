@@ -16,14 +16,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "bucket"
 DELETED = "deleted"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str], buckets: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: list[str],
+        order: list[str],
+        buckets: int = 64,
+        schema: T.StructType | None = None,
+    ):
         self.spark = spark
+        self.schema = schema
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
@@ -42,7 +52,15 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the initial table; ``rows`` must carry a ``deleted`` flag."""
-        self._bucketed(self._latest(rows)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
+        out = self._bucketed(self._latest(rows))
+        self.schema = out.schema
+        out.write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
+
+    def _read_data(self) -> DataFrame:
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(self.data_path)
 
     def merge(self, updates: DataFrame, batch_id: int | str) -> None:
         """Upsert ``updates`` (same columns as the table, without the bucket)."""
@@ -51,14 +69,16 @@ class KeyedTable:
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        current = self.spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(touched))
-        merged = self._latest(current.unionByName(staged))
+        current = self._read_data().where(F.col(BUCKET).isin(touched))
+        merged = self._latest(current.unionByName(staged.select(*current.columns)))
         staging = f"{self.path}/_staging/{batch_id}"
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
+        self.spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").partitionBy(BUCKET).parquet(
+            self.data_path
+        )
 
     def read(self, keep_deleted: bool = False) -> DataFrame:
-        df = self.spark.read.parquet(self.data_path)
+        df = self._read_data()
         if not keep_deleted:
             df = df.where(~F.col(DELETED))
         return df.drop(BUCKET)

@@ -1,0 +1,86 @@
+"""Streaming decode of message topics with a quarantine side output."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from geoweather.functions import json_codec
+from geoweather.operators import decode
+from geoweather.streaming.runner import DEFAULT_LATENESS, run, write_batch_folder
+
+_DECODERS = {
+    "weather": decode.decode_weather,
+    "hotel": decode.decode_hotels,
+    "day": decode.decode_days,
+}
+
+
+def distinct_stream(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """One row per message on a stream.
+
+    A message read twice has the same arrival time, so deduplicating on the
+    position plus the arrival time lets the watermark free the state of old
+    messages.
+    """
+    return messages.withWatermark("arrival_ts", lateness).dropDuplicates(
+        ["topic_part", "msg_offset", "arrival_ts"]
+    )
+
+
+def decoded_stream(messages: DataFrame, kind: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Distinct messages decoded strictly; ``reason`` is null when accepted."""
+    return _DECODERS[kind](distinct_stream(messages, lateness), dedup=False)
+
+
+def start_decode(
+    messages: DataFrame,
+    kind: str,
+    accepted_path: str,
+    rejected_path: str,
+    checkpoint: str,
+    lateness: str = DEFAULT_LATENESS,
+    trigger: dict | None = None,
+):
+    """Decode a topic stream into an accepted table and a quarantine table.
+
+    Both outputs are Parquet file sinks, exactly-once through their commit
+    logs, so downstream streams can read them consistently.
+    """
+    decoded = decoded_stream(messages, kind, lateness)
+    good = json_codec.accepted(decoded)
+    bad = json_codec.rejected(decoded).select("topic_part", "msg_offset", "reason", "payload")
+    q1 = run(good.writeStream.format("parquet").option("path", accepted_path), f"{checkpoint}/accepted", trigger)
+    q2 = run(bad.writeStream.format("parquet").option("path", rejected_path), f"{checkpoint}/rejected", trigger)
+    return q1, q2
+
+
+def start_decode_split(
+    messages: DataFrame,
+    kind: str,
+    accepted_path: str,
+    rejected_path: str,
+    checkpoint: str,
+    lateness: str = DEFAULT_LATENESS,
+    trigger: dict | None = None,
+):
+    """Decode once per micro-batch and write both outputs from that batch.
+
+    Reads the source once; each batch goes to ``batch_id=N`` folders that a
+    replay overwrites.
+    """
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_batch_folder(json_codec.accepted(batch), accepted_path, batch_id)
+        bad = json_codec.rejected(batch).select("topic_part", "msg_offset", "reason", "payload")
+        write_batch_folder(bad, rejected_path, batch_id)
+        batch.unpersist()
+
+    writer = decoded_stream(messages, kind, lateness).writeStream.foreachBatch(split)
+    return run(writer, checkpoint, trigger)
+
+
+def read_batches(spark, folder: str) -> DataFrame:
+    """Everything written by ``write_batch_folder`` calls, without the batch id."""
+    return spark.read.parquet(folder).drop("batch_id")
+

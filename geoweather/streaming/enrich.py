@@ -1,0 +1,158 @@
+"""Eager left join of hotel-day rows with weather, in arrival windows.
+
+A weather message matches a hotel-day (spine) row when its cell equals the
+hotel's GeoHash, the dates are equal, and the arrival times are at most the
+window apart.  Every match is emitted as soon as its later side arrives, and
+a spine row with no match that arrived before it is emitted at once with
+empty temperatures, instead of waiting for the window to close.
+
+Spark's stream-stream left join emits unmatched rows only when the
+watermark closes the window, so this is a keyed stateful operator
+(``applyInPandasWithState``) over the union of both streams, keyed by
+``(GeoHash, wthr_date)``.  Each key keeps only the rows that can still
+match: those newer than the watermark minus the window.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from geoweather.streaming.runner import DEFAULT_LATENESS
+
+_S_COLS = ["ts", "hotel_part", "hotel_offset", "day_part", "day_offset", "day_ts"]
+_S_TYPES = ["bigint", "int", "bigint", "int", "bigint", "bigint"]
+_W_COLS = ["ts", "weather_part", "weather_offset", "avg_tmpr_f", "avg_tmpr_c"]
+_W_TYPES = ["bigint", "int", "bigint", "double", "double"]
+_OUT = [
+    ("hotel_part", "int"), ("hotel_offset", "bigint"), ("day_part", "int"), ("day_offset", "bigint"),
+    ("weather_part", "int"), ("weather_offset", "bigint"), ("spine_ts", "bigint"), ("day_ts", "bigint"),
+    ("avg_tmpr_f", "double"), ("avg_tmpr_c", "double"),
+]
+
+
+def schemas(carry: list[tuple[str, str]]) -> tuple[str, str]:
+    """(output DDL, state DDL) for spine columns ``carry`` of given types."""
+    out = ", ".join(f"{n} {t}" for n, t in _OUT + carry)
+    state_fields = (
+        [(f"s_{c}", t) for c, t in zip(_S_COLS, _S_TYPES)]
+        + [(f"s_c_{n}", t) for n, t in carry]
+        + [(f"w_{c}", t) for c, t in zip(_W_COLS, _W_TYPES)]
+    )
+    state = ", ".join(f"{n} array<{t}>" for n, t in state_fields)
+    return out, state
+
+
+def _clean(values) -> list:
+    return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in values]
+
+
+def match_function(carry: list[tuple[str, str]], window_us: int):
+    """The per-key function for ``applyInPandasWithState``."""
+    carry_names = [n for n, _ in carry]
+    s_cols = _S_COLS + [f"c_{n}" for n in carry_names]
+    out_cols = [n for n, _ in _OUT] + carry_names
+
+    def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            st = list(state.get)
+            ns = len(s_cols)
+            spine = pd.DataFrame({c: pd.Series(st[i], dtype="object") for i, c in enumerate(s_cols)})
+            weather = pd.DataFrame({c: pd.Series(st[ns + i], dtype="object") for i, c in enumerate(_W_COLS)})
+        else:
+            spine = pd.DataFrame({c: pd.Series([], dtype="object") for c in s_cols})
+            weather = pd.DataFrame({c: pd.Series([], dtype="object") for c in _W_COLS})
+        out = []
+        if not state.hasTimedOut:
+            batch = pd.concat(list(frames), ignore_index=True)
+            new_s = batch[batch["kind"] == "S"][s_cols].reset_index(drop=True)
+            new_w = batch[batch["kind"] == "W"][_W_COLS].reset_index(drop=True)
+            # Within a batch, rows are taken in arrival order.
+            new_s = new_s.sort_values("ts", kind="stable").reset_index(drop=True)
+            all_w = pd.concat([weather, new_w], ignore_index=True)
+            w_ts = all_w["ts"].to_numpy(dtype="int64")
+            for s in new_s.to_dict("records"):
+                near = np.abs(w_ts - int(s["ts"])) <= window_us
+                prior = bool((w_ts[near] <= int(s["ts"])).any())
+                carried = [s[f"c_{n}"] for n in carry_names]
+                head = [s["hotel_part"], s["hotel_offset"], s["day_part"], s["day_offset"]]
+                tail = [s["ts"], s["day_ts"]]
+                for w in all_w[near].to_dict("records"):
+                    out.append(head + [w["weather_part"], w["weather_offset"]] + tail
+                               + [w["avg_tmpr_f"], w["avg_tmpr_c"]] + carried)
+                if not prior:
+                    out.append(head + [None, None] + tail + [None, None] + carried)
+            if len(spine) and len(new_w):
+                s_ts = spine["ts"].to_numpy(dtype="int64")
+                for w in new_w.to_dict("records"):
+                    near = np.abs(s_ts - int(w["ts"])) <= window_us
+                    for s in spine[near].to_dict("records"):
+                        out.append(
+                            [s["hotel_part"], s["hotel_offset"], s["day_part"], s["day_offset"],
+                             w["weather_part"], w["weather_offset"], s["ts"], s["day_ts"],
+                             w["avg_tmpr_f"], w["avg_tmpr_c"]] + [s[f"c_{n}"] for n in carry_names]
+                        )
+            spine = pd.concat([spine, new_s], ignore_index=True)
+            weather = all_w
+        # Keep only rows that a row at or after the watermark can still match.
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if watermark_us > 0:
+            spine = spine[spine["ts"].to_numpy(dtype="int64") >= watermark_us - window_us]
+            weather = weather[weather["ts"].to_numpy(dtype="int64") >= watermark_us - window_us]
+        if len(spine) == 0 and len(weather) == 0:
+            state.remove()
+        else:
+            values = [_clean(spine[c].tolist()) for c in s_cols] + [_clean(weather[c].tolist()) for c in _W_COLS]
+            state.update(tuple(values))
+            newest = int(max(spine["ts"].tolist() + weather["ts"].tolist()))
+            state.setTimeoutTimestamp((newest + window_us) // 1000 + 1)
+        yield pd.DataFrame(out, columns=out_cols)
+
+    return fn
+
+
+def eager_enrich(
+    spine: DataFrame,
+    weather: DataFrame,
+    carry: list[tuple[str, str]],
+    within_days: int = 10,
+    lateness: str = DEFAULT_LATENESS,
+) -> DataFrame:
+    """Pairs of spine rows and weather messages, plus eager null-padded rows.
+
+    ``spine`` has the spine positions, ``spine_ts``, ``day_ts``, ``GeoHash``,
+    ``wthr_date`` and the ``carry`` columns; ``weather`` has ``topic_part,
+    msg_offset, arrival_ts, cell, wthr_date`` and both temperatures.  Output
+    times are microseconds since the epoch.
+    """
+    carry_cols = [F.col(n).alias(f"c_{n}") for n, _ in carry]
+    null_carry = [F.lit(None).cast(t).alias(f"c_{n}") for n, t in carry]
+    s = spine.withColumn("__ts", F.col("spine_ts")).select(
+        F.lit("S").alias("kind"), "GeoHash", "wthr_date", F.col("__ts").alias("event_ts"),
+        F.unix_micros("spine_ts").alias("ts"), "hotel_part", "hotel_offset", "day_part", "day_offset",
+        F.unix_micros("day_ts").alias("day_ts"),
+        F.lit(None).cast("int").alias("weather_part"), F.lit(None).cast("bigint").alias("weather_offset"),
+        F.lit(None).cast("double").alias("avg_tmpr_f"), F.lit(None).cast("double").alias("avg_tmpr_c"),
+        *carry_cols,
+    )
+    w = weather.where(F.col("cell").isNotNull()).select(
+        F.lit("W").alias("kind"), F.col("cell").alias("GeoHash"), "wthr_date", F.col("arrival_ts").alias("event_ts"),
+        F.unix_micros("arrival_ts").alias("ts"),
+        F.lit(None).cast("int").alias("hotel_part"), F.lit(None).cast("bigint").alias("hotel_offset"),
+        F.lit(None).cast("int").alias("day_part"), F.lit(None).cast("bigint").alias("day_offset"),
+        F.lit(None).cast("bigint").alias("day_ts"),
+        F.col("topic_part").alias("weather_part"), F.col("msg_offset").alias("weather_offset"),
+        "avg_tmpr_f", "avg_tmpr_c",
+        *null_carry,
+    )
+    both = s.withWatermark("event_ts", lateness).unionByName(w.withWatermark("event_ts", lateness))
+    out_ddl, state_ddl = schemas(carry)
+    window_us = within_days * 86400 * 1_000_000
+    return both.groupBy("GeoHash", "wthr_date").applyInPandasWithState(
+        match_function(carry, window_us), out_ddl, state_ddl, "append", GroupStateTimeout.EventTimeTimeout
+    )

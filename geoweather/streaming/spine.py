@@ -1,0 +1,71 @@
+"""Hotel and day streams joined within an arrival-time window."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geoweather.functions.keys import DAY_KEY
+from geoweather.schemas import HOTEL_FIELDS
+from geoweather.streaming.runner import DEFAULT_LATENESS
+
+SPINE_COLUMNS = [
+    "hotel_part", "hotel_offset", "day_part", "day_offset", "spine_ts",
+    "Id", "Name", "Country", "City", "Address", "Latitude", "Longitude", "GeoHash",
+    "wthr_date", "year", "month", "day",
+]
+
+
+def spine_stream(
+    hotels: DataFrame,
+    days: DataFrame,
+    within_days: int = 10,
+    salts: int = 16,
+    lateness: str = DEFAULT_LATENESS,
+) -> DataFrame:
+    """Every (hotel message, 'dummy' day message) pair arriving within the window.
+
+    ``hotels`` and ``days`` are streams of accepted, distinct messages.
+
+    A stream-stream join needs an equality, and a constant key would put the
+    whole join in one task; instead each hotel gets one of ``salts`` salts
+    and each day message is copied to every salt.  The time condition is the
+    inclusive interval ``|hotel_ts - day_ts| <= within``, which also tells
+    Spark how long to keep each side's state after the watermark.
+    ``spine_ts`` is the later arrival.
+    """
+    hotels = hotels.withWatermark("arrival_ts", lateness).select(
+        F.col("topic_part").alias("hotel_part"),
+        F.col("msg_offset").alias("hotel_offset"),
+        F.col("arrival_ts").alias("hotel_ts"),
+        *HOTEL_FIELDS,
+        F.pmod(F.xxhash64("topic_part", "msg_offset"), F.lit(salts)).cast("int").alias("h_salt"),
+    )
+    days = (
+        days.withWatermark("arrival_ts", lateness)
+        .where(F.col("msg_key") == F.lit(DAY_KEY))
+        .select(
+            F.col("topic_part").alias("day_part"),
+            F.col("msg_offset").alias("day_offset"),
+            F.col("arrival_ts").alias("day_ts"),
+            "wthr_date",
+            "year",
+            "month",
+            "day",
+            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("d_salt"),
+        )
+    )
+    window = F.expr(f"INTERVAL {within_days} DAYS")
+    cond = (
+        (F.col("h_salt") == F.col("d_salt"))
+        & (F.col("day_ts") >= F.col("hotel_ts") - window)
+        & (F.col("day_ts") <= F.col("hotel_ts") + window)
+    )
+    joined = hotels.join(days, cond, "inner")
+    return joined.select(
+        *[
+            F.greatest("hotel_ts", "day_ts").alias("spine_ts") if c == "spine_ts" else F.col(c)
+            for c in SPINE_COLUMNS
+        ],
+        "day_ts",
+    )
