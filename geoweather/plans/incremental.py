@@ -30,7 +30,10 @@ from geoweather.plans.tables import Tables
 from geoweather.schemas import DAY_FIELDS, HOTEL_ATTRS
 from geoweather.session import work_dir
 
-PART_KEY = F.concat_ws("/", "year", "month", "day")
+def part_key() -> F.Column:
+    """History partition of a row as text: yyyy/mm/dd."""
+    return F.concat_ws("/", "year", "month", "day")
+
 _STATS_TYPE = "struct<readings:bigint,n_c:bigint,sum_c:double,n_f:bigint,sum_f:double>"
 
 
@@ -110,7 +113,7 @@ def partition_contributions(hotels: DataFrame, days: DataFrame, history: DataFra
     One pass over the history, pre-aggregated per partition, cell and day
     before the join with the hotel cells.
     """
-    readings = with_cell(history).withColumn("part", PART_KEY)
+    readings = with_cell(history).withColumn("part", part_key())
     stats = (
         readings.where(F.col("cell").isNotNull())
         .groupBy("part", "cell", "wthr_date")
@@ -131,7 +134,7 @@ def partition_contributions(hotels: DataFrame, days: DataFrame, history: DataFra
 
 def apply_history(table: HotelDayTable, hotels: DataFrame, days: DataFrame, history: DataFrame) -> None:
     """Apply every history partition not yet applied, in ascending order."""
-    parts = sorted(r[0] for r in history.select(PART_KEY.alias("p")).distinct().collect())
+    parts = sorted(r[0] for r in history.select(part_key().alias("p")).distinct().collect())
     contributions = partition_contributions(hotels, days, history).cache()
     # Dates each partition touches: at most a few per partition.
     touched: dict[str, list[str]] = {}
