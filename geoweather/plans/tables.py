@@ -27,11 +27,24 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a narrow scan over the cluster before per-row work.
+
+        A table stored as a few large row groups scans in a few tasks, which
+        would leave the geohash and JSON work of all its rows to them.  When
+        the scan has fewer partitions than the default parallelism, rows are
+        redistributed round-robin; a wide scan is left as it is.
+        """
+        target = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            return df.repartition(target)
+        return df
+
     def history(self) -> DataFrame:
-        return read_history(self.spark, self.path("weather_readings"))
+        return self.spread(read_history(self.spark, self.path("weather_readings")))
 
     def topic(self, name: str) -> DataFrame:
-        return read_topic(self.spark, self.path(name))
+        return self.spread(read_topic(self.spark, self.path(name)))
 
     def hotels(self) -> DataFrame:
         """Accepted hotel messages."""
