@@ -80,6 +80,7 @@ def assemble(
     days: DataFrame,
     attrs: list[str] | None = None,
     max_broadcast_days: int = MAX_BROADCAST_DAYS,
+    n_days: int | None = None,
 ) -> DataFrame:
     """Hotel attributes x calendar days, with each day's statistics.
 
@@ -88,7 +89,9 @@ def assemble(
     """
     attrs = HOTEL_ATTRS if attrs is None else attrs
     hotels = dims.select("Id", *attrs).join(by_hotel, on="Id", how="left")
-    paired = cross_with_calendar(hotels, days.select(*DAY_FIELDS), max_broadcast_rows=max_broadcast_days)
+    paired = cross_with_calendar(
+        hotels, days.select(*DAY_FIELDS), max_broadcast_rows=max_broadcast_days, n_days=n_days
+    )
     entry = F.element_at(F.col("by_date"), F.col("wthr_date"))
     counts = {"readings", "n_c", "n_f"}
     stats = [
@@ -112,3 +115,8 @@ def with_means(rows: DataFrame, attrs: list[str] | None = None) -> DataFrame:
 
 def days_bounded(days: DataFrame, max_broadcast_days: int = MAX_BROADCAST_DAYS) -> bool:
     return days.count() <= max_broadcast_days
+
+
+def calendar_size(days: DataFrame) -> int:
+    """Number of calendar rows (one small job; the calendar is bounded by days)."""
+    return days.count()

@@ -37,6 +37,7 @@ def cross_with_calendar(
     days: DataFrame,
     max_broadcast_rows: int = 200_000,
     buckets: int = 64,
+    n_days: int | None = None,
 ) -> DataFrame:
     """Every row of ``left`` paired with every row of ``days``.
 
@@ -47,7 +48,7 @@ def cross_with_calendar(
     ``left`` row is copied to every bucket, and the equi-join on the bucket
     produces each pair exactly once without broadcasting.
     """
-    n_days = days.count()
+    n_days = days.count() if n_days is None else n_days
     if n_days <= max_broadcast_rows:
         return left.crossJoin(F.broadcast(days))
     b_days = days.withColumn(SALT, F.pmod(F.xxhash64(*days.columns), F.lit(buckets)).cast("int"))

@@ -37,12 +37,12 @@ def daily_stats(
     Id whose ``hotel_cell`` equals the reading's 4-character cell, on the
     same date.
     """
-    bounded = hd.days_bounded(days, max_broadcast_days)
-    stats = hd.on_calendar(cell_day_stats(with_cell(readings)), days, bounded)
+    n_days = hd.calendar_size(days)
+    stats = hd.on_calendar(cell_day_stats(with_cell(readings)), days, n_days <= max_broadcast_days)
     by_hotel = hd.stats_by_hotel(hotel_cells(hotels, hotel_cell), stats, salt_buckets)
     attrs = HOTEL_ATTRS + (extra_attrs or [])
     dims = hotel_dimension(hotels, extra=extra_attrs)
-    return hd.assemble(dims, by_hotel, days, attrs=attrs, max_broadcast_days=max_broadcast_days)
+    return hd.assemble(dims, by_hotel, days, attrs=attrs, max_broadcast_days=max_broadcast_days, n_days=n_days)
 
 
 def daily_weather(hotels: DataFrame, days: DataFrame, readings: DataFrame, **kw) -> DataFrame:

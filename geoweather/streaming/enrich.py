@@ -52,6 +52,32 @@ def _clean(values) -> list:
     return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in values]
 
 
+def _rows(spine: pd.DataFrame, si, weather: pd.DataFrame | None, wi, carry_names: list[str]) -> pd.DataFrame:
+    """Output rows for spine rows ``si`` paired with weather rows ``wi``.
+
+    With no weather the rows are null-padded.
+    """
+    s = spine.iloc[si].reset_index(drop=True)
+    out = pd.DataFrame(
+        {
+            "hotel_part": s["hotel_part"], "hotel_offset": s["hotel_offset"],
+            "day_part": s["day_part"], "day_offset": s["day_offset"],
+        }
+    )
+    if weather is None:
+        for c in ("weather_part", "weather_offset", "avg_tmpr_f", "avg_tmpr_c"):
+            out[c] = None
+    else:
+        w = weather.iloc[wi].reset_index(drop=True)
+        for c in ("weather_part", "weather_offset", "avg_tmpr_f", "avg_tmpr_c"):
+            out[c] = w[c].to_numpy()
+    out["spine_ts"] = s["ts"]
+    out["day_ts"] = s["day_ts"]
+    for n in carry_names:
+        out[n] = s[f"c_{n}"]
+    return out
+
+
 def match_function(carry: list[tuple[str, str]], window_us: int):
     """The per-key function for ``applyInPandasWithState``."""
     carry_names = [n for n, _ in carry]
@@ -67,38 +93,31 @@ def match_function(carry: list[tuple[str, str]], window_us: int):
         else:
             spine = pd.DataFrame({c: pd.Series([], dtype="object") for c in s_cols})
             weather = pd.DataFrame({c: pd.Series([], dtype="object") for c in _W_COLS})
-        out = []
+        parts = []
         if not state.hasTimedOut:
             batch = pd.concat(list(frames), ignore_index=True)
             new_s = batch[batch["kind"] == "S"][s_cols].reset_index(drop=True)
             new_w = batch[batch["kind"] == "W"][_W_COLS].reset_index(drop=True)
-            # Within a batch, rows are taken in arrival order.
-            new_s = new_s.sort_values("ts", kind="stable").reset_index(drop=True)
-            all_w = pd.concat([weather, new_w], ignore_index=True)
-            w_ts = all_w["ts"].to_numpy(dtype="int64")
-            for s in new_s.to_dict("records"):
-                near = np.abs(w_ts - int(s["ts"])) <= window_us
-                prior = bool((w_ts[near] <= int(s["ts"])).any())
-                carried = [s[f"c_{n}"] for n in carry_names]
-                head = [s["hotel_part"], s["hotel_offset"], s["day_part"], s["day_offset"]]
-                tail = [s["ts"], s["day_ts"]]
-                for w in all_w[near].to_dict("records"):
-                    out.append(head + [w["weather_part"], w["weather_offset"]] + tail
-                               + [w["avg_tmpr_f"], w["avg_tmpr_c"]] + carried)
-                if not prior:
-                    out.append(head + [None, None] + tail + [None, None] + carried)
+            all_w = pd.concat([weather, new_w], ignore_index=True) if len(weather) else new_w
+            # New spine rows against every weather row seen so far.
+            if len(new_s):
+                s_ts = new_s["ts"].to_numpy(dtype="int64")
+                w_ts = all_w["ts"].to_numpy(dtype="int64")
+                near = np.abs(s_ts[:, None] - w_ts[None, :]) <= window_us
+                si, wi = np.nonzero(near)
+                parts.append(_rows(new_s, si, all_w, wi, carry_names))
+                prior = (near & (w_ts[None, :] <= s_ts[:, None])).any(axis=1)
+                lonely = np.nonzero(~prior)[0]
+                parts.append(_rows(new_s, lonely, None, None, carry_names))
+            # New weather rows against spine rows of earlier batches.
             if len(spine) and len(new_w):
-                s_ts = spine["ts"].to_numpy(dtype="int64")
-                for w in new_w.to_dict("records"):
-                    near = np.abs(s_ts - int(w["ts"])) <= window_us
-                    for s in spine[near].to_dict("records"):
-                        out.append(
-                            [s["hotel_part"], s["hotel_offset"], s["day_part"], s["day_offset"],
-                             w["weather_part"], w["weather_offset"], s["ts"], s["day_ts"],
-                             w["avg_tmpr_f"], w["avg_tmpr_c"]] + [s[f"c_{n}"] for n in carry_names]
-                        )
-            spine = pd.concat([spine, new_s], ignore_index=True)
+                old_ts = spine["ts"].to_numpy(dtype="int64")
+                nw_ts = new_w["ts"].to_numpy(dtype="int64")
+                si, wi = np.nonzero(np.abs(old_ts[:, None] - nw_ts[None, :]) <= window_us)
+                parts.append(_rows(spine.reset_index(drop=True), si, new_w, wi, carry_names))
+            spine = pd.concat([spine, new_s], ignore_index=True) if len(spine) else new_s
             weather = all_w
+        out = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=out_cols)
         # Keep only rows that a row at or after the watermark can still match.
         watermark_us = state.getCurrentWatermarkMs() * 1000
         if watermark_us > 0:
@@ -111,7 +130,7 @@ def match_function(carry: list[tuple[str, str]], window_us: int):
             state.update(tuple(values))
             newest = int(max(spine["ts"].tolist() + weather["ts"].tolist()))
             state.setTimeoutTimestamp((newest + window_us) // 1000 + 1)
-        yield pd.DataFrame(out, columns=out_cols)
+        yield out[out_cols]
 
     return fn
 
