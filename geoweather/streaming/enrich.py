@@ -8,8 +8,11 @@ empty temperatures, instead of waiting for the window to close.
 
 Spark's stream-stream left join emits unmatched rows only when the
 watermark closes the window, so this is a keyed stateful operator
-(``applyInPandasWithState``) over the union of both streams, keyed by
-``(GeoHash, wthr_date)``.  Each key keeps only the rows that can still
+(``applyInPandasWithState``) over the union of both streams.  The key is the
+cell plus a hash bucket of the date: a busy cell is spread over ``buckets``
+keys, while a key still gathers enough rows that the per-call cost of Python
+stays small.  Inside a key, rows are matched with a pandas merge on the date
+followed by the time condition.  Each key keeps only the rows that can still
 match: those newer than the watermark minus the window.
 """
 
@@ -25,20 +28,30 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from geoweather.streaming.runner import DEFAULT_LATENESS
 
-_S_COLS = ["ts", "hotel_part", "hotel_offset", "day_part", "day_offset", "day_ts"]
-_S_TYPES = ["bigint", "int", "bigint", "int", "bigint", "bigint"]
-_W_COLS = ["ts", "weather_part", "weather_offset", "avg_tmpr_f", "avg_tmpr_c"]
-_W_TYPES = ["bigint", "int", "bigint", "double", "double"]
+DEFAULT_DATE_BUCKETS = 4
+
+_S_COLS = ["ts", "wthr_date", "hotel_part", "hotel_offset", "day_part", "day_offset", "day_ts"]
+_S_TYPES = ["bigint", "string", "int", "bigint", "int", "bigint", "bigint"]
+_W_COLS = ["ts", "wthr_date", "weather_part", "weather_offset", "avg_tmpr_f", "avg_tmpr_c"]
+_W_TYPES = ["bigint", "string", "int", "bigint", "double", "double"]
 _OUT = [
     ("hotel_part", "int"), ("hotel_offset", "bigint"), ("day_part", "int"), ("day_offset", "bigint"),
     ("weather_part", "int"), ("weather_offset", "bigint"), ("spine_ts", "bigint"), ("day_ts", "bigint"),
     ("avg_tmpr_f", "double"), ("avg_tmpr_c", "double"),
 ]
+_WEATHER_OUT = ["weather_part", "weather_offset", "avg_tmpr_f", "avg_tmpr_c"]
+# Output of the summarised form: per spine row, what the new matches add.
+_SUMMARY_OUT = [
+    ("hotel_part", "int"), ("hotel_offset", "bigint"), ("day_part", "int"), ("day_offset", "bigint"),
+    ("spine_ts", "bigint"), ("day_ts", "bigint"),
+    ("n_c", "bigint"), ("sum_c", "double"), ("n_f", "bigint"), ("sum_f", "double"),
+]
+_SPINE_ID = ["hotel_part", "hotel_offset", "day_part", "day_offset"]
 
 
-def schemas(carry: list[tuple[str, str]]) -> tuple[str, str]:
+def schemas(carry: list[tuple[str, str]], summarize: bool = False) -> tuple[str, str]:
     """(output DDL, state DDL) for spine columns ``carry`` of given types."""
-    out = ", ".join(f"{n} {t}" for n, t in _OUT + carry)
+    out = ", ".join(f"{n} {t}" for n, t in (_SUMMARY_OUT if summarize else _OUT) + carry)
     state_fields = (
         [(f"s_{c}", t) for c, t in zip(_S_COLS, _S_TYPES)]
         + [(f"s_c_{n}", t) for n, t in carry]
@@ -48,41 +61,74 @@ def schemas(carry: list[tuple[str, str]]) -> tuple[str, str]:
     return out, state
 
 
-def _clean(values) -> list:
-    return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in values]
+def _clean(values: pd.Series) -> list:
+    return values.astype("object").where(values.notna(), None).tolist()
 
 
-def _rows(spine: pd.DataFrame, si, weather: pd.DataFrame | None, wi, carry_names: list[str]) -> pd.DataFrame:
-    """Output rows for spine rows ``si`` paired with weather rows ``wi``.
+def _as_int(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
+    for c in cols:
+        df[c] = df[c].astype("int64")
+    return df
 
-    With no weather the rows are null-padded.
-    """
-    s = spine.iloc[si].reset_index(drop=True)
+
+def _output(spine: pd.DataFrame, weather: pd.DataFrame | None, carry_names: list[str]) -> pd.DataFrame:
+    """Output rows from aligned spine and weather rows (or null weather)."""
     out = pd.DataFrame(
         {
-            "hotel_part": s["hotel_part"], "hotel_offset": s["hotel_offset"],
-            "day_part": s["day_part"], "day_offset": s["day_offset"],
+            "hotel_part": spine["hotel_part"].to_numpy(),
+            "hotel_offset": spine["hotel_offset"].to_numpy(),
+            "day_part": spine["day_part"].to_numpy(),
+            "day_offset": spine["day_offset"].to_numpy(),
         }
     )
-    if weather is None:
-        for c in ("weather_part", "weather_offset", "avg_tmpr_f", "avg_tmpr_c"):
-            out[c] = None
-    else:
-        w = weather.iloc[wi].reset_index(drop=True)
-        for c in ("weather_part", "weather_offset", "avg_tmpr_f", "avg_tmpr_c"):
-            out[c] = w[c].to_numpy()
-    out["spine_ts"] = s["ts"]
-    out["day_ts"] = s["day_ts"]
+    for c in _WEATHER_OUT:
+        out[c] = None if weather is None else weather[c].to_numpy()
+    out["spine_ts"] = spine["ts"].to_numpy()
+    out["day_ts"] = spine["day_ts"].to_numpy()
     for n in carry_names:
-        out[n] = s[f"c_{n}"]
+        out[n] = spine[f"c_{n}"].to_numpy()
     return out
 
 
-def match_function(carry: list[tuple[str, str]], window_us: int):
-    """The per-key function for ``applyInPandasWithState``."""
+def _summary(pairs: pd.DataFrame, carry_names: list[str]) -> pd.DataFrame:
+    """Per spine row of ``pairs``: counts and sums of the matched temperatures."""
+    keys = _SPINE_ID + ["ts", "day_ts"] + [f"c_{n}" for n in carry_names]
+    c = pd.to_numeric(pairs["avg_tmpr_c"], errors="coerce")
+    f = pd.to_numeric(pairs["avg_tmpr_f"], errors="coerce")
+    frame = pairs[keys].assign(n_c=c.notna().astype("int64"), sum_c=c.fillna(0.0),
+                               n_f=f.notna().astype("int64"), sum_f=f.fillna(0.0))
+    g = frame.groupby(keys, dropna=False, sort=False)[["n_c", "sum_c", "n_f", "sum_f"]].sum().reset_index()
+    g = g.rename(columns={"ts": "spine_ts", **{f"c_{n}": n for n in carry_names}})
+    return g
+
+
+def _empty_summary(spine: pd.DataFrame, carry_names: list[str]) -> pd.DataFrame:
+    out = spine[_SPINE_ID + ["ts", "day_ts"] + [f"c_{n}" for n in carry_names]].rename(
+        columns={"ts": "spine_ts", **{f"c_{n}": n for n in carry_names}}
+    )
+    return out.assign(n_c=0, sum_c=0.0, n_f=0, sum_f=0.0)
+
+
+def _pairs(spine: pd.DataFrame, weather: pd.DataFrame, window_us: int) -> pd.DataFrame:
+    """Spine x weather rows with equal dates and arrivals within the window."""
+    m = spine.merge(weather, on="wthr_date", suffixes=("", "_w"))
+    return m[(m["ts"] - m["ts_w"]).abs() <= window_us]
+
+
+def match_function(carry: list[tuple[str, str]], window_us: int, summarize: bool = False):
+    """The per-key function for ``applyInPandasWithState``.
+
+    With ``summarize`` each output row is a spine row with the counts and
+    sums its new matches add (a spine row without an earlier match gives a
+    row of zeros), instead of one row per pair.
+    """
     carry_names = [n for n, _ in carry]
     s_cols = _S_COLS + [f"c_{n}" for n in carry_names]
-    out_cols = [n for n, _ in _OUT] + carry_names
+    out_cols = [n for n, _ in (_SUMMARY_OUT if summarize else _OUT)] + carry_names
+    pairs_out = (lambda m: _summary(m, carry_names)) if summarize else (lambda m: _output(m, m, carry_names))
+    lonely_out = (
+        (lambda df: _empty_summary(df, carry_names)) if summarize else (lambda df: _output(df, None, carry_names))
+    )
 
     def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -90,47 +136,50 @@ def match_function(carry: list[tuple[str, str]], window_us: int):
             ns = len(s_cols)
             spine = pd.DataFrame({c: pd.Series(st[i], dtype="object") for i, c in enumerate(s_cols)})
             weather = pd.DataFrame({c: pd.Series(st[ns + i], dtype="object") for i, c in enumerate(_W_COLS)})
+            spine = _as_int(spine, ["ts"])
+            weather = _as_int(weather, ["ts"])
         else:
             spine = pd.DataFrame({c: pd.Series([], dtype="object") for c in s_cols})
             weather = pd.DataFrame({c: pd.Series([], dtype="object") for c in _W_COLS})
+            spine["ts"] = spine["ts"].astype("int64")
+            weather["ts"] = weather["ts"].astype("int64")
         parts = []
         if not state.hasTimedOut:
             batch = pd.concat(list(frames), ignore_index=True)
-            new_s = batch[batch["kind"] == "S"][s_cols].reset_index(drop=True)
-            new_w = batch[batch["kind"] == "W"][_W_COLS].reset_index(drop=True)
+            new_s = _as_int(batch[batch["kind"] == "S"][s_cols].reset_index(drop=True), ["ts"])
+            new_w = _as_int(batch[batch["kind"] == "W"][_W_COLS].reset_index(drop=True), ["ts"])
             all_w = pd.concat([weather, new_w], ignore_index=True) if len(weather) else new_w
             # New spine rows against every weather row seen so far.
             if len(new_s):
-                s_ts = new_s["ts"].to_numpy(dtype="int64")
-                w_ts = all_w["ts"].to_numpy(dtype="int64")
-                near = np.abs(s_ts[:, None] - w_ts[None, :]) <= window_us
-                si, wi = np.nonzero(near)
-                parts.append(_rows(new_s, si, all_w, wi, carry_names))
-                prior = (near & (w_ts[None, :] <= s_ts[:, None])).any(axis=1)
-                lonely = np.nonzero(~prior)[0]
-                parts.append(_rows(new_s, lonely, None, None, carry_names))
+                new_s["__i"] = np.arange(len(new_s))
+                m = _pairs(new_s, all_w, window_us)
+                parts.append(pairs_out(m))
+                prior = set(m.loc[m["ts_w"] <= m["ts"], "__i"].tolist())
+                lonely = new_s[~new_s["__i"].isin(prior)]
+                parts.append(lonely_out(lonely))
+                new_s = new_s.drop(columns="__i")
             # New weather rows against spine rows of earlier batches.
             if len(spine) and len(new_w):
-                old_ts = spine["ts"].to_numpy(dtype="int64")
-                nw_ts = new_w["ts"].to_numpy(dtype="int64")
-                si, wi = np.nonzero(np.abs(old_ts[:, None] - nw_ts[None, :]) <= window_us)
-                parts.append(_rows(spine.reset_index(drop=True), si, new_w, wi, carry_names))
+                m = _pairs(spine, new_w, window_us)
+                parts.append(pairs_out(m))
             spine = pd.concat([spine, new_s], ignore_index=True) if len(spine) else new_s
             weather = all_w
-        out = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=out_cols)
         # Keep only rows that a row at or after the watermark can still match.
         watermark_us = state.getCurrentWatermarkMs() * 1000
         if watermark_us > 0:
-            spine = spine[spine["ts"].to_numpy(dtype="int64") >= watermark_us - window_us]
-            weather = weather[weather["ts"].to_numpy(dtype="int64") >= watermark_us - window_us]
+            spine = spine[spine["ts"] >= watermark_us - window_us]
+            weather = weather[weather["ts"] >= watermark_us - window_us]
         if len(spine) == 0 and len(weather) == 0:
             state.remove()
         else:
-            values = [_clean(spine[c].tolist()) for c in s_cols] + [_clean(weather[c].tolist()) for c in _W_COLS]
+            values = [_clean(spine[c]) for c in s_cols] + [_clean(weather[c]) for c in _W_COLS]
             state.update(tuple(values))
-            newest = int(max(spine["ts"].tolist() + weather["ts"].tolist()))
+            newest = int(max(spine["ts"].max() if len(spine) else 0, weather["ts"].max() if len(weather) else 0))
             state.setTimeoutTimestamp((newest + window_us) // 1000 + 1)
-        yield out[out_cols]
+        if parts:
+            yield pd.concat(parts, ignore_index=True)[out_cols]
+        else:
+            yield pd.DataFrame({c: pd.Series([], dtype="object") for c in out_cols})
 
     return fn
 
@@ -141,25 +190,32 @@ def eager_enrich(
     carry: list[tuple[str, str]],
     within_days: int = 10,
     lateness: str = DEFAULT_LATENESS,
+    date_buckets: int = DEFAULT_DATE_BUCKETS,
+    summarize: bool = False,
 ) -> DataFrame:
     """Pairs of spine rows and weather messages, plus eager null-padded rows.
 
+    With ``summarize`` the pairs are pre-aggregated per spine row inside each
+    key (counts and sums of both temperatures), which is all a running mean
+    needs and keeps the fan-out of a busy cell out of the shuffle.
+
     ``spine`` has the spine positions, ``spine_ts``, ``day_ts``, ``GeoHash``,
     ``wthr_date`` and the ``carry`` columns; ``weather`` has ``topic_part,
     msg_offset, arrival_ts, cell, wthr_date`` and both temperatures.  Output
-    times are microseconds since the epoch.
+    times are microseconds since the epoch.  Weather without a cell or date
+    can never match and is left out.
     """
     carry_cols = [F.col(n).alias(f"c_{n}") for n, _ in carry]
     null_carry = [F.lit(None).cast(t).alias(f"c_{n}") for n, t in carry]
-    s = spine.withColumn("__ts", F.col("spine_ts")).select(
-        F.lit("S").alias("kind"), "GeoHash", "wthr_date", F.col("__ts").alias("event_ts"),
+    s = spine.select(
+        F.lit("S").alias("kind"), "GeoHash", "wthr_date", F.col("spine_ts").alias("event_ts"),
         F.unix_micros("spine_ts").alias("ts"), "hotel_part", "hotel_offset", "day_part", "day_offset",
         F.unix_micros("day_ts").alias("day_ts"),
         F.lit(None).cast("int").alias("weather_part"), F.lit(None).cast("bigint").alias("weather_offset"),
         F.lit(None).cast("double").alias("avg_tmpr_f"), F.lit(None).cast("double").alias("avg_tmpr_c"),
         *carry_cols,
     )
-    w = weather.where(F.col("cell").isNotNull()).select(
+    w = weather.where(F.col("cell").isNotNull() & F.col("wthr_date").isNotNull()).select(
         F.lit("W").alias("kind"), F.col("cell").alias("GeoHash"), "wthr_date", F.col("arrival_ts").alias("event_ts"),
         F.unix_micros("arrival_ts").alias("ts"),
         F.lit(None).cast("int").alias("hotel_part"), F.lit(None).cast("bigint").alias("hotel_offset"),
@@ -170,8 +226,9 @@ def eager_enrich(
         *null_carry,
     )
     both = s.withWatermark("event_ts", lateness).unionByName(w.withWatermark("event_ts", lateness))
-    out_ddl, state_ddl = schemas(carry)
+    both = both.withColumn("date_bucket", F.pmod(F.xxhash64("wthr_date"), F.lit(date_buckets)).cast("int"))
+    out_ddl, state_ddl = schemas(carry, summarize)
     window_us = within_days * 86400 * 1_000_000
-    return both.groupBy("GeoHash", "wthr_date").applyInPandasWithState(
-        match_function(carry, window_us), out_ddl, state_ddl, "append", GroupStateTimeout.EventTimeTimeout
+    return both.groupBy("GeoHash", "date_bucket").applyInPandasWithState(
+        match_function(carry, window_us, summarize), out_ddl, state_ddl, "append", GroupStateTimeout.EventTimeTimeout
     )
