@@ -9,26 +9,28 @@ empty temperatures, instead of waiting for the window to close.
 Spark's stream-stream left join emits unmatched rows only when the
 watermark closes the window, so this is a keyed stateful operator
 (``applyInPandasWithState``) over the union of both streams.  The key is the
-cell plus a hash bucket of the date: a busy cell is spread over ``buckets``
-keys, while a key still gathers enough rows that the per-call cost of Python
-stays small.  Inside a key, rows are matched with a pandas merge on the date
+cell, optionally with a hash bucket of the date and a salt of the weather
+message (see ``eager_enrich``): fewer, larger keys keep the per-call cost of
+Python small, more keys spread a busy cell over more tasks.  Inside a key, rows are matched with a pandas merge on the date
 followed by the time condition.  Each key keeps only the rows that can still
 match: those newer than the watermark minus the window.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from geoweather.streaming.runner import DEFAULT_LATENESS
 
-DEFAULT_DATE_BUCKETS = 4
+DEFAULT_DATE_BUCKETS = 1
 
 _S_COLS = ["ts", "wthr_date", "hotel_part", "hotel_offset", "day_part", "day_offset", "day_ts"]
 _S_TYPES = ["bigint", "string", "int", "bigint", "int", "bigint", "bigint"]
@@ -62,15 +64,12 @@ def schemas(carry: list[tuple[str, str]], summarize: bool = False) -> tuple[str,
 
 
 def _clean(values: pd.Series) -> list:
+    """Values as a list with missing entries as None (state arrays hold nulls)."""
+    if values.dtype.kind in "iu":
+        return values.tolist()
     return values.astype("object").where(values.notna(), None).tolist()
 
 
-def _as_int(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
-    for c in cols:
-        df[c] = df[c].astype("int64")
-    return df
-
-
 def _output(spine: pd.DataFrame, weather: pd.DataFrame | None, carry_names: list[str]) -> pd.DataFrame:
     """Output rows from aligned spine and weather rows (or null weather)."""
     out = pd.DataFrame(
@@ -90,16 +89,28 @@ def _output(spine: pd.DataFrame, weather: pd.DataFrame | None, carry_names: list
     return out
 
 
-def _summary(pairs: pd.DataFrame, carry_names: list[str]) -> pd.DataFrame:
-    """Per spine row of ``pairs``: counts and sums of the matched temperatures."""
-    keys = _SPINE_ID + ["ts", "day_ts"] + [f"c_{n}" for n in carry_names]
-    c = pd.to_numeric(pairs["avg_tmpr_c"], errors="coerce")
-    f = pd.to_numeric(pairs["avg_tmpr_f"], errors="coerce")
-    frame = pairs[keys].assign(n_c=c.notna().astype("int64"), sum_c=c.fillna(0.0),
-                               n_f=f.notna().astype("int64"), sum_f=f.fillna(0.0))
-    g = frame.groupby(keys, dropna=False, sort=False)[["n_c", "sum_c", "n_f", "sum_f"]].sum().reset_index()
-    g = g.rename(columns={"ts": "spine_ts", **{f"c_{n}": n for n in carry_names}})
-    return g
+def _summary(spine: pd.DataFrame, pairs: pd.DataFrame, carry_names: list[str]) -> pd.DataFrame:
+    """Per spine row with pairs: counts and sums of the matched temperatures.
+
+    ``spine`` carries a positional ``__i`` that ``pairs`` keeps, so the sums
+    are plain ``bincount`` calls.
+    """
+    n = len(spine)
+    idx = pairs["__i"].to_numpy(dtype="int64")
+    c = pd.to_numeric(pairs["avg_tmpr_c"], errors="coerce").to_numpy(dtype="float64")
+    f = pd.to_numeric(pairs["avg_tmpr_f"], errors="coerce").to_numpy(dtype="float64")
+    has_c, has_f = ~np.isnan(c), ~np.isnan(f)
+    n_c = np.bincount(idx, weights=has_c, minlength=n)
+    sum_c = np.bincount(idx, weights=np.where(has_c, c, 0.0), minlength=n)
+    n_f = np.bincount(idx, weights=has_f, minlength=n)
+    sum_f = np.bincount(idx, weights=np.where(has_f, f, 0.0), minlength=n)
+    hit = np.unique(idx)
+    out = _empty_summary(spine.iloc[hit], carry_names)
+    out["n_c"] = n_c[hit].astype("int64")
+    out["sum_c"] = sum_c[hit]
+    out["n_f"] = n_f[hit].astype("int64")
+    out["sum_f"] = sum_f[hit]
+    return out
 
 
 def _empty_summary(spine: pd.DataFrame, carry_names: list[str]) -> pd.DataFrame:
@@ -110,8 +121,10 @@ def _empty_summary(spine: pd.DataFrame, carry_names: list[str]) -> pd.DataFrame:
 
 
 def _pairs(spine: pd.DataFrame, weather: pd.DataFrame, window_us: int) -> pd.DataFrame:
-    """Spine x weather rows with equal dates and arrivals within the window."""
-    m = spine.merge(weather, on="wthr_date", suffixes=("", "_w"))
+    """Matching (spine position ``__i``, weather row) pairs: equal dates and
+    arrivals within the window.  Only the narrow columns are merged; spine
+    columns are attached by position where the output needs them."""
+    m = spine[["__i", "wthr_date", "ts"]].merge(weather, on="wthr_date", suffixes=("", "_w"))
     return m[(m["ts"] - m["ts_w"]).abs() <= window_us]
 
 
@@ -125,65 +138,104 @@ def match_function(carry: list[tuple[str, str]], window_us: int, summarize: bool
     carry_names = [n for n, _ in carry]
     s_cols = _S_COLS + [f"c_{n}" for n in carry_names]
     out_cols = [n for n, _ in (_SUMMARY_OUT if summarize else _OUT)] + carry_names
-    pairs_out = (lambda m: _summary(m, carry_names)) if summarize else (lambda m: _output(m, m, carry_names))
+    def pairs_out(spine_rows: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
+        if summarize:
+            return _summary(spine_rows, m, carry_names)
+        return _output(spine_rows.iloc[m["__i"].to_numpy()], m, carry_names)
+
     lonely_out = (
         (lambda df: _empty_summary(df, carry_names)) if summarize else (lambda df: _output(df, None, carry_names))
     )
 
-    def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            st = list(state.get)
-            ns = len(s_cols)
-            spine = pd.DataFrame({c: pd.Series(st[i], dtype="object") for i, c in enumerate(s_cols)})
-            weather = pd.DataFrame({c: pd.Series(st[ns + i], dtype="object") for i, c in enumerate(_W_COLS)})
-            spine = _as_int(spine, ["ts"])
-            weather = _as_int(weather, ["ts"])
-        else:
-            spine = pd.DataFrame({c: pd.Series([], dtype="object") for c in s_cols})
-            weather = pd.DataFrame({c: pd.Series([], dtype="object") for c in _W_COLS})
-            spine["ts"] = spine["ts"].astype("int64")
-            weather["ts"] = weather["ts"].astype("int64")
-        parts = []
-        if not state.hasTimedOut:
-            batch = pd.concat(list(frames), ignore_index=True)
-            new_s = _as_int(batch[batch["kind"] == "S"][s_cols].reset_index(drop=True), ["ts"])
-            new_w = _as_int(batch[batch["kind"] == "W"][_W_COLS].reset_index(drop=True), ["ts"])
-            all_w = pd.concat([weather, new_w], ignore_index=True) if len(weather) else new_w
-            # New spine rows against every weather row seen so far.
-            if len(new_s):
-                new_s["__i"] = np.arange(len(new_s))
-                m = _pairs(new_s, all_w, window_us)
-                parts.append(pairs_out(m))
-                prior = set(m.loc[m["ts_w"] <= m["ts"], "__i"].tolist())
-                lonely = new_s[~new_s["__i"].isin(prior)]
-                parts.append(lonely_out(lonely))
-                new_s = new_s.drop(columns="__i")
-            # New weather rows against spine rows of earlier batches.
-            if len(spine) and len(new_w):
-                m = _pairs(spine, new_w, window_us)
-                parts.append(pairs_out(m))
-            spine = pd.concat([spine, new_s], ignore_index=True) if len(spine) else new_s
-            weather = all_w
-        # Keep only rows that a row at or after the watermark can still match.
+    empty = pd.DataFrame({c: pd.Series([], dtype="object") for c in out_cols})
+    ns = len(s_cols)
+
+    def evict(columns: list[list], cutoff: int) -> list[list]:
+        ts = np.asarray(columns[0], dtype="int64")
+        if len(ts) == 0 or ts.min() >= cutoff:
+            return columns
+        keep = np.nonzero(ts >= cutoff)[0]
+        return [[col[i] for i in keep] for col in columns]
+
+    def save(state: GroupState, s_lists: list[list], w_lists: list[list]) -> None:
         watermark_us = state.getCurrentWatermarkMs() * 1000
         if watermark_us > 0:
-            spine = spine[spine["ts"] >= watermark_us - window_us]
-            weather = weather[weather["ts"] >= watermark_us - window_us]
-        if len(spine) == 0 and len(weather) == 0:
+            s_lists = evict(s_lists, watermark_us - window_us)
+            w_lists = evict(w_lists, watermark_us - window_us)
+        if not s_lists[0] and not w_lists[0]:
             state.remove()
-        else:
-            values = [_clean(spine[c]) for c in s_cols] + [_clean(weather[c]) for c in _W_COLS]
-            state.update(tuple(values))
-            newest = int(max(spine["ts"].max() if len(spine) else 0, weather["ts"].max() if len(weather) else 0))
-            state.setTimeoutTimestamp((newest + window_us) // 1000 + 1)
-        if parts:
-            yield pd.concat(parts, ignore_index=True)[out_cols]
-        else:
-            yield pd.DataFrame({c: pd.Series([], dtype="object") for c in out_cols})
+            return
+        state.update(tuple(s_lists + w_lists))
+        newest = max(max(s_lists[0], default=0), max(w_lists[0], default=0))
+        state.setTimeoutTimestamp((int(newest) + window_us) // 1000 + 1)
+
+    def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = list(state.get) if state.exists else [[] for _ in range(ns + len(_W_COLS))]
+        s_lists, w_lists = [list(x) for x in stored[:ns]], [list(x) for x in stored[ns:]]
+        if state.hasTimedOut:
+            save(state, s_lists, w_lists)
+            yield empty
+            return
+        chunks = list(frames)
+        batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        is_spine = batch["kind"].to_numpy() == "S"
+        if not is_spine.any() and not s_lists[0]:
+            # Only weather so far: nothing can match yet, just remember it.
+            for lst, c in zip(w_lists, _W_COLS):
+                lst.extend(_clean(batch[c]))
+            save(state, s_lists, w_lists)
+            yield empty
+            return
+        spine = pd.DataFrame(dict(zip(s_cols, s_lists))) if s_lists[0] else None
+        weather = pd.DataFrame(dict(zip(_W_COLS, w_lists))) if w_lists[0] else None
+        new_s = batch[is_spine][s_cols].reset_index(drop=True)
+        new_w = batch[~is_spine][_W_COLS].reset_index(drop=True)
+        new_s["ts"] = new_s["ts"].astype("int64")
+        new_w["ts"] = new_w["ts"].astype("int64")
+        all_w = new_w if weather is None else pd.concat([weather, new_w], ignore_index=True)
+        all_w["ts"] = all_w["ts"].astype("int64")
+        parts = []
+        # New spine rows against every weather row seen so far.
+        if len(new_s):
+            new_s["__i"] = np.arange(len(new_s))
+            m = _pairs(new_s, all_w, window_us)
+            if len(m):
+                parts.append(pairs_out(new_s, m))
+            prior = set(m.loc[m["ts_w"] <= m["ts"], "__i"].tolist())
+            lonely = new_s[~new_s["__i"].isin(prior)]
+            if len(lonely):
+                parts.append(lonely_out(lonely))
+        # New weather rows against spine rows of earlier batches.
+        if spine is not None and len(new_w):
+            old_s = spine.copy()
+            old_s["ts"] = old_s["ts"].astype("int64")
+            old_s["__i"] = np.arange(len(old_s))
+            m = _pairs(old_s, new_w, window_us)
+            if len(m):
+                parts.append(pairs_out(old_s, m))
+        for lst, c in zip(s_lists, s_cols):
+            lst.extend(_clean(new_s[c]))
+        for lst, c in zip(w_lists, _W_COLS):
+            lst.extend(_clean(new_w[c]))
+        save(state, s_lists, w_lists)
+        yield pd.concat(parts, ignore_index=True)[out_cols] if parts else empty
 
     return fn
 
 
+def hot_cells(readings: DataFrame, share: float = 0.01, cell: str = "cell") -> list[str]:
+    """Cells holding more than ``share`` of all readings.
+
+    At most ``1 / share`` cells can qualify, so the list is bounded (100 cells
+    at the default) however large the data; it is found with one grouped
+    count and one small collect.
+    """
+    counts = readings.where(F.col(cell).isNotNull()).groupBy(cell).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    rows = counts.where(F.col("count") > F.lit(share * total)).select(cell).collect()
+    return [r[0] for r in rows]
+
+
 def eager_enrich(
     spine: DataFrame,
     weather: DataFrame,
@@ -192,6 +244,8 @@ def eager_enrich(
     lateness: str = DEFAULT_LATENESS,
     date_buckets: int = DEFAULT_DATE_BUCKETS,
     summarize: bool = False,
+    weather_salts: int = 1,
+    hot_cells: list[str] | None = None,
 ) -> DataFrame:
     """Pairs of spine rows and weather messages, plus eager null-padded rows.
 
@@ -199,6 +253,13 @@ def eager_enrich(
     key (counts and sums of both temperatures), which is all a running mean
     needs and keeps the fan-out of a busy cell out of the shuffle.
 
+    ``weather_salts`` (only with ``summarize``) splits the ``hot_cells`` (all
+    cells when not given) further: each of their weather messages goes to
+    one of that many salts and each of their spine rows is copied to all of
+    them.  Each pair is then found in exactly one salt,
+    and the extra zero rows of the copies add nothing to a mean, so a cell
+    holding a large share of all readings is processed by several tasks.
+
     ``spine`` has the spine positions, ``spine_ts``, ``day_ts``, ``GeoHash``,
     ``wthr_date`` and the ``carry`` columns; ``weather`` has ``topic_part,
     msg_offset, arrival_ts, cell, wthr_date`` and both temperatures.  Output
@@ -227,8 +288,26 @@ def eager_enrich(
     )
     both = s.withWatermark("event_ts", lateness).unionByName(w.withWatermark("event_ts", lateness))
     both = both.withColumn("date_bucket", F.pmod(F.xxhash64("wthr_date"), F.lit(date_buckets)).cast("int"))
+    if weather_salts > 1:
+        if not summarize:
+            raise ValueError("weather_salts needs summarize=True: null rows need every salt's matches")
+        hot = F.lit(True) if hot_cells is None else F.col("GeoHash").isin(list(hot_cells))
+        salt = (
+            F.when(~hot, F.array(F.lit(0)))
+            .when(
+                F.col("kind") == F.lit("W"),
+                F.array(F.pmod(F.xxhash64("weather_part", "weather_offset"), F.lit(weather_salts)).cast("int")),
+            )
+            .otherwise(F.sequence(F.lit(0), F.lit(weather_salts - 1)))
+        )
+        both = both.withColumn("salt", F.explode(salt))
+    else:
+        both = both.withColumn("salt", F.lit(0))
     out_ddl, state_ddl = schemas(carry, summarize)
     window_us = within_days * 86400 * 1_000_000
-    return both.groupBy("GeoHash", "date_bucket").applyInPandasWithState(
+    # Ship the per-key function and its helpers by value, so executors need
+    # only pandas and numpy, not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return both.groupBy("GeoHash", "date_bucket", "salt").applyInPandasWithState(
         match_function(carry, window_us, summarize), out_ddl, state_ddl, "append", GroupStateTimeout.EventTimeTimeout
     )
