@@ -66,11 +66,21 @@ def decode(
     """
     keep = [c for c in df.columns if c != payload] if keep is None else keep
     names = [name for name, _ in record]
+    # The parse sits inside a one-row generator: filters on the decoded
+    # fields (such as "accepted") cannot be pushed below a Generate, so the
+    # payload is parsed once per row, in whatever tasks hold the rows,
+    # instead of once per filtered field in the scan.
     staged = df.select(
         *keep,
-        F.col(payload).alias("__payload"),
-        F.json_object_keys(payload).alias("__keys"),
-        F.from_json(payload, _text_schema(record)).alias("__raw"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col(payload).alias("__payload"),
+                    F.json_object_keys(payload).alias("__keys"),
+                    F.from_json(payload, _text_schema(record)).alias("__raw"),
+                )
+            )
+        ),
     )
     typed, bad_flags = [], []
     for name, kind in record:

@@ -92,7 +92,9 @@ def assemble(
     paired = cross_with_calendar(
         hotels, days.select(*DAY_FIELDS), max_broadcast_rows=max_broadcast_days, n_days=n_days
     )
-    entry = F.element_at(F.col("by_date"), F.col("wthr_date"))
+    # One map lookup per row, projected before the fields are read.
+    paired = paired.withColumn("__day", F.element_at(F.col("by_date"), F.col("wthr_date")))
+    entry = F.col("__day")
     counts = {"readings", "n_c", "n_f"}
     stats = [
         (F.coalesce(entry.getField(s), F.lit(0)) if s in counts else entry.getField(s)).alias(s)

@@ -25,6 +25,18 @@ def zero_filled(df: DataFrame) -> DataFrame:
     )
 
 
+def placed(readings: DataFrame, cell: str = "cell") -> DataFrame:
+    """Rows that have a cell.
+
+    When the cell was hashed from ``lat``/``lng`` the test is the range check
+    itself, which is cheap: a filter on the cell column would be pushed down
+    to the scan with the whole hash expression copied into it.
+    """
+    if "lat" in readings.columns and "lng" in readings.columns and cell == "cell":
+        return readings.where(geohash.in_range(F.col("lat"), F.col("lng")))
+    return readings.where(F.col(cell).isNotNull())
+
+
 def cell_day_stats(readings: DataFrame, cell: str = "cell") -> DataFrame:
     """Counts and sums of both temperatures per ``(cell, wthr_date)``.
 
@@ -34,7 +46,7 @@ def cell_day_stats(readings: DataFrame, cell: str = "cell") -> DataFrame:
     before the shuffle, so a hot cell costs no more than any other.
     """
     return (
-        readings.where(F.col(cell).isNotNull())
+        placed(readings, cell)
         .groupBy(F.col(cell).alias("cell"), "wthr_date")
         .agg(
             F.count(F.lit(1)).alias("readings"),
