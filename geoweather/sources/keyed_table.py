@@ -56,6 +56,15 @@ class KeyedTable:
         self.schema = out.schema
         out.write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
 
+    def create_if_absent(self, rows: DataFrame) -> None:
+        """Create the table unless it exists (a restarted job keeps its table)."""
+        out = self._bucketed(self._latest(rows))
+        self.schema = out.schema
+        try:
+            self.spark.read.schema(self.schema).parquet(self.data_path).limit(1).collect()
+        except Exception:
+            out.write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
+
     def _read_data(self) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:
