@@ -10,8 +10,12 @@ a partition:
 2. reads only the table partitions of the dates it touches;
 3. sets its own map entry on those rows (replacing any earlier entry of the
    same partition, so applying it again changes nothing);
-4. writes the rows to a staging folder, swaps them into the table with a
-   dynamic partition overwrite, and records the partition as applied.
+4. writes the rows to a staging folder and swaps them into the table with a
+   dynamic partition overwrite.
+
+The map keys are the record of applied partitions: a re-run skips every
+partition found there (a partition that changed no hotel-day leaves no key
+and is simply computed again, changing nothing).
 
 Means are read from the sum of all entries, so they are exact over non-null
 values whatever the order of partitions.
@@ -46,10 +50,6 @@ class HotelDayTable:
     def data(self) -> str:
         return f"{self.path}/data"
 
-    @property
-    def applied_log(self) -> str:
-        return f"{self.path}/applied"
-
     def create(self, hotels: DataFrame, days: DataFrame) -> None:
         """All hotel-days with no contributions yet."""
         dims = hotel_dimension(hotels).select("Id", *HOTEL_ATTRS)
@@ -59,10 +59,9 @@ class HotelDayTable:
         rows.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
 
     def applied(self) -> set[str]:
-        try:
-            return {r[0] for r in self.spark.read.parquet(self.applied_log).collect()}
-        except Exception:
-            return set()
+        """History partitions already merged into some row (one small job)."""
+        keys = self.spark.read.parquet(self.data).select(F.explode(F.map_keys("parts")).alias("p")).distinct()
+        return {r[0] for r in keys.collect()}
 
     def apply(self, part: str, contributions: DataFrame, dates: list[str] | None = None) -> None:
         """Set partition ``part``'s entry from ``(Id, wthr_date, STATS)`` rows.
@@ -85,7 +84,6 @@ class HotelDayTable:
             staging = f"{self.path}/_staging/{part.replace('/', '-')}"
             out.write.mode("overwrite").partitionBy("wthr_date").parquet(staging)
             self.spark.read.parquet(staging).write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
-        self.spark.createDataFrame([(part,)], "part string").write.mode("append").parquet(self.applied_log)
 
     def read(self) -> DataFrame:
         """The hotel daily weather rows with means over all contributions."""
