@@ -40,17 +40,21 @@ def start_decode(
     checkpoint: str,
     lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
+    wait: bool = True,
 ):
     """Decode a topic stream into an accepted table and a quarantine table.
 
     Both outputs are Parquet file sinks, exactly-once through their commit
-    logs, so downstream streams can read them consistently.
+    logs, so downstream streams can read them consistently.  Returns the two
+    queries; with ``wait=False`` they are left draining.
     """
     decoded = decoded_stream(messages, kind, lateness)
     good = json_codec.accepted(decoded)
     bad = json_codec.rejected(decoded).select("topic_part", "msg_offset", "reason", "payload")
-    q1 = run(good.writeStream.format("parquet").option("path", accepted_path), f"{checkpoint}/accepted", trigger)
-    q2 = run(bad.writeStream.format("parquet").option("path", rejected_path), f"{checkpoint}/rejected", trigger)
+    q1 = run(good.writeStream.format("parquet").option("path", accepted_path), f"{checkpoint}/accepted", trigger,
+             wait=wait)
+    q2 = run(bad.writeStream.format("parquet").option("path", rejected_path), f"{checkpoint}/rejected", trigger,
+             wait=wait)
     return q1, q2
 
 
