@@ -9,7 +9,7 @@ import pytest
 
 from geoweather.plans import changelog, history, hotel_weather
 
-SQL_DIR = Path(__file__).resolve().parents[1] / "geoweather" / "plans" / "sql"
+SQL_DIR = Path(__file__).resolve().parents[1] / "geoweather" / "plans"
 TABLES = ["weather_readings", "hotel_topic", "day_topic", "weather_topic", "daily_changelog"]
 
 # job, its key columns, and the reference SQL file named after the job.
