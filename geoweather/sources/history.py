@@ -35,3 +35,19 @@ def write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .partitionBy(*HISTORY_PARTITIONS)
         .parquet(path)
     )
+
+
+def register_history(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Register a year/month/day history folder as a catalog table.
+
+    The table is declared with its schema (date parts as strings) and its
+    partitions are then discovered from the folders, as a metastore repair
+    does, so partitions added later are picked up by running it again.
+    """
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+        f"PARTITIONED BY ({', '.join(HISTORY_PARTITIONS)}) LOCATION '{path}'"
+    )
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    return spark.table(table).select(*HISTORY_FIELDS)
