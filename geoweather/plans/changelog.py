@@ -148,6 +148,20 @@ def _versions(latest: DataFrame) -> DataFrame:
     )
 
 
+def key_date() -> F.Column:
+    """The date part of an ``Id/wthr_date`` key."""
+    return F.substring_index(F.col("msg_key"), "/", -1)
+
+
+def changelog_view_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A current-view table keyed by msg_key and partitioned by the key's date.
+
+    Weather arrives roughly date by date, so a batch of updates touches few
+    dates and a merge rewrites only those partitions.
+    """
+    return KeyedTable(spark, path, key=["msg_key"], order=["msg_offset", "topic_part"], partition=key_date)
+
+
 def merge_changelog(table: KeyedTable, messages: DataFrame, batch_id) -> None:
     """Upsert changelog messages into a current-view table, applying deletes."""
     table.merge(_versions(cl.latest_messages(messages)), batch_id)
@@ -158,7 +172,7 @@ def changelog_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFra
     log = Tables(spark, tables_dir).topic("daily_changelog")
     cutoff = F.lit(MERGE_CUTOFF.replace(tzinfo=None)).cast("timestamp")
     ts = F.col("arrival_ts")
-    table = KeyedTable(spark, work_dir(spark, "changelog-merge"), key=["msg_key"], order=["msg_offset", "topic_part"])
+    table = changelog_view_table(spark, work_dir(spark, "changelog-merge"))
     table.create(_versions(cl.latest_messages(log.where(ts < cutoff))))
     merge_changelog(table, log.where(~(ts < cutoff)), batch_id=1)
     return table.read().select("msg_key", *HOTEL_DAY_FIELDS)

@@ -1,6 +1,8 @@
 """A Parquet table kept current by keyed upserts.
 
-Rows are spread over ``buckets`` partitions by a hash of the key.  A merge
+Rows are spread over partitions: by default ``buckets`` hash buckets of the
+key, or any column the caller names (``partition``) when updates cluster on
+it, such as the date of a hotel-day key.  A merge
 reads only the buckets its updates touch (partition pruning), keeps the
 newest version of each key by an order column, writes the result to a
 staging folder and then replaces just those bucket partitions (dynamic
@@ -14,6 +16,8 @@ between staging and overwrite is simply run again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +35,13 @@ class KeyedTable:
         order: list[str],
         buckets: int = 64,
         schema: T.StructType | None = None,
+        partition: Callable[[], F.Column] | None = None,
     ):
+        """``partition`` builds the partition value of a row from its columns;
+        without it rows go to ``buckets`` hash buckets of the key."""
         self.spark = spark
         self.schema = schema
+        self.partition = partition
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
@@ -44,7 +52,9 @@ class KeyedTable:
         return f"{self.path}/data"
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+        if self.partition is not None:
+            return df.withColumn(BUCKET, F.coalesce(self.partition().cast("string"), F.lit("null")))
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("string"))
 
     def _latest(self, df: DataFrame) -> DataFrame:
         w = Window.partitionBy(*self.key).orderBy(*[F.col(c).desc() for c in self.order])
