@@ -12,7 +12,7 @@ from geoweather.plans import changelog, history, hotel_weather
 SQL_DIR = Path(__file__).resolve().parents[1] / "geoweather" / "plans"
 TABLES = ["weather_readings", "hotel_topic", "day_topic", "weather_topic", "daily_changelog"]
 
-# job, its key columns, and the reference SQL file named after the job.
+# Each job with its key columns; the SQL stating its result is in a file named after the job.
 CASES = [
     (hotel_weather.hotel_daily_weather, ["Id", "wthr_date"]),
     (history.cell_day_stats, ["cell", "wthr_date"]),
