@@ -15,3 +15,10 @@ def test_partitioned_round_trip_keeps_padding(spark, tiny):
     assert table.count() == rows.count()
     parts = spark.sql("SHOW PARTITIONS weather_history_test").count()
     assert parts == rows.select("year", "month", "day").distinct().count()
+
+
+def test_quarantine_and_passing_rows_make_up_the_table(spark, tiny):
+    from geoweather.plans.history import weather_reading_passing, weather_reading_quarantine
+
+    total = read_history(spark, f"{tiny}/weather_readings.parquet").count()
+    assert weather_reading_passing(spark, tiny).count() + weather_reading_quarantine(spark, tiny).count() == total
