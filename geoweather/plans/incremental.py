@@ -10,8 +10,8 @@ a partition:
 2. reads only the table partitions of the dates it touches;
 3. sets its own map entry on those rows (replacing any earlier entry of the
    same partition, so applying it again changes nothing);
-4. writes the rows to a staging folder and swaps them into the table with a
-   dynamic partition overwrite.
+4. rewrites those date partitions in one job with a dynamic partition
+   overwrite (Spark stages the files and swaps the partitions in at commit).
 
 The map keys are the record of applied partitions: a re-run skips every
 partition found there (a partition that changed no hotel-day leaves no key
@@ -45,6 +45,8 @@ class HotelDayTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = None
+        self.columns: list[str] = []
 
     @property
     def data(self) -> str:
@@ -57,6 +59,8 @@ class HotelDayTable:
             "Id", *HOTEL_ATTRS, *DAY_FIELDS, F.create_map().cast(f"map<string,{_STATS_TYPE}>").alias("parts")
         )
         rows.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
+        self.schema = self.spark.read.parquet(self.data).schema
+        self.columns = [f.name for f in self.schema.fields]
 
     def applied(self) -> set[str]:
         """History partitions already merged into some row (one small job)."""
@@ -73,17 +77,23 @@ class HotelDayTable:
         if dates is None:
             dates = [r[0] for r in contributions.select("wthr_date").distinct().collect()]
         if dates:
-            current = self.spark.read.parquet(self.data).where(F.col("wthr_date").isin(dates))
+            # Read exactly the touched date folders.  A dynamic partition
+            # overwrite writes to a staging area and swaps partitions in only
+            # at job commit, after every task has read its input, so the
+            # folders can be rewritten by the same job.
+            if self.schema is None:
+                self.schema = self.spark.read.parquet(self.data).schema
+                self.columns = [f.name for f in self.schema.fields]
+            folders = [f"{self.data}/wthr_date={d}" for d in dates]
+            current = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*folders)
             entry = contributions.select("Id", "wthr_date", F.struct(*STATS).cast(_STATS_TYPE).alias("__e"))
             merged = current.join(entry, on=["Id", "wthr_date"], how="left")
             without = F.map_filter("parts", lambda k, v: k != F.lit(part))
             parts = F.when(
                 F.col("__e").isNotNull(), F.map_concat(without, F.create_map(F.lit(part), F.col("__e")))
             ).otherwise(F.col("parts"))
-            out = merged.withColumn("parts", parts).drop("__e")
-            staging = f"{self.path}/_staging/{part.replace('/', '-')}"
-            out.write.mode("overwrite").partitionBy("wthr_date").parquet(staging)
-            self.spark.read.parquet(staging).write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
+            out = merged.withColumn("parts", parts).drop("__e").select(*self.columns)
+            out.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
 
     def read(self) -> DataFrame:
         """The hotel daily weather rows with means over all contributions."""

@@ -50,3 +50,21 @@ def test_partitions_merge_to_the_batch_result_and_reapply_changes_nothing(spark)
     )
     assert got == want
     assert table.applied() == {"2023/08/01", "2023/08/02"}
+
+
+def test_reopened_table_continues(spark):
+    hotels = spark.createDataFrame([(0, 0, T0, 1, "A", "x", "y", "z", 0.0, 0.0, "s000")], HOTEL_DDL)
+    days = spark.createDataFrame([("2023-08-01", "2023", "08", "01")], "wthr_date string, year string, month string, day string")
+    history = spark.createDataFrame(
+        [(0.01, 0.01, 50.0, 10.0, "2023-08-01", "2023", "08", "01"),
+         (0.01, 0.01, 70.0, 30.0, "2023-08-01", "2023", "08", "02")],
+        HISTORY_DDL,
+    )
+    path = work_dir(spark, "test-upsert-reopen")
+    table = HotelDayTable(spark, path)
+    table.create(hotels, days)
+    rows = partition_contributions(hotels, days, history).cache()
+    table.apply("2023/08/01", rows.where("part = '2023/08/01'").drop("part"))
+    reopened = HotelDayTable(spark, path)
+    apply_history(reopened, hotels, days, history)
+    assert [(r.avg_tmpr_c, r.avg_tmpr_f) for r in reopened.read().collect()] == [(20.0, 60.0)]
