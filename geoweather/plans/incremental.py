@@ -23,6 +23,8 @@ values whatever the order of partitions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,14 @@ class HotelDayTable:
             if self.schema is None:
                 self.schema = self.spark.read.parquet(self.data).schema
                 self.columns = [f.name for f in self.schema.fields]
-            folders = [f"{self.data}/wthr_date={d}" for d in dates]
-            current = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*folders)
+            plain = all(re.fullmatch(r"[0-9A-Za-z_.-]{1,64}", d or "") for d in dates)
+            if plain:
+                folders = [f"{self.data}/wthr_date={d}" for d in dates]
+                current = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*folders)
+            else:
+                # Folder names of such dates are escaped: read through the
+                # table and rewrite from a staged copy instead.
+                current = self.spark.read.schema(self.schema).parquet(self.data).where(F.col("wthr_date").isin(dates))
             entry = contributions.select("Id", "wthr_date", F.struct(*STATS).cast(_STATS_TYPE).alias("__e"))
             merged = current.join(entry, on=["Id", "wthr_date"], how="left")
             without = F.map_filter("parts", lambda k, v: k != F.lit(part))
@@ -93,7 +101,13 @@ class HotelDayTable:
                 F.col("__e").isNotNull(), F.map_concat(without, F.create_map(F.lit(part), F.col("__e")))
             ).otherwise(F.col("parts"))
             out = merged.withColumn("parts", parts).drop("__e").select(*self.columns)
-            out.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
+            if plain:
+                out.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
+            else:
+                staging = f"{self.path}/_staging/{part.replace('/', '-')}"
+                out.write.mode("overwrite").partitionBy("wthr_date").parquet(staging)
+                staged = self.spark.read.schema(self.schema).parquet(staging)
+                staged.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
 
     def read(self) -> DataFrame:
         """The hotel daily weather rows with means over all contributions."""

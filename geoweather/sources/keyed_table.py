@@ -3,15 +3,15 @@
 Rows are spread over partitions: by default ``buckets`` hash buckets of the
 key, or any column the caller names (``partition``) when updates cluster on
 it, such as the date of a hotel-day key.  A merge
-reads only the buckets its updates touch (partition pruning), keeps the
-newest version of each key by an order column, writes the result to a
-staging folder and then replaces just those bucket partitions (dynamic
-partition overwrite).  Deleted keys stay as tombstones, so a bucket never
+reads only the partitions its updates touch, keeps the newest version of
+each key by an order column and rewrites just those partitions in the same
+job (a dynamic partition overwrite stages its files and swaps the
+partitions in at commit, after every task has read its input).  Deleted keys stay as tombstones, so a bucket never
 empties and an older message can never bring a deleted key back.
 
 Because the newest version by order wins, applying the same updates twice
-gives the same table: merges are idempotent, and a merge interrupted
-between staging and overwrite is simply run again.
+gives the same table: merges are idempotent, and an interrupted merge is
+simply run again.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ class KeyedTable:
         self.spark = spark
         self.schema = schema
         self.partition = partition
+        self._existing: set[str] | None = None
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
@@ -53,7 +54,11 @@ class KeyedTable:
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         if self.partition is not None:
-            return df.withColumn(BUCKET, F.coalesce(self.partition().cast("string"), F.lit("null")))
+            # Values are used as folder names; anything Spark would escape in
+            # a path goes to one shared partition.
+            value = F.coalesce(self.partition().cast("string"), F.lit("null"))
+            safe = F.when(value.rlike("^[0-9A-Za-z_.-]{1,64}$"), value).otherwise(F.lit("other"))
+            return df.withColumn(BUCKET, safe)
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("string"))
 
     def _latest(self, df: DataFrame) -> DataFrame:
@@ -81,20 +86,32 @@ class KeyedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.data_path)
 
+    def existing(self) -> set[str]:
+        """Partition values present in the table (listed once, then tracked)."""
+        if self._existing is None:
+            self._existing = {r[0] for r in self._read_data().select(BUCKET).distinct().collect()}
+        return self._existing
+
     def merge(self, updates: DataFrame, batch_id: int | str) -> None:
         """Upsert ``updates`` (same columns as the table, without the bucket)."""
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        staged = self._bucketed(updates)
+        staged = self._bucketed(updates).persist()
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
+            staged.unpersist()
             return
-        current = self._read_data().where(F.col(BUCKET).isin(touched))
-        merged = self._latest(current.unionByName(staged.select(*current.columns)))
-        staging = f"{self.path}/_staging/{batch_id}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        self.spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").partitionBy(BUCKET).parquet(
-            self.data_path
-        )
+        if self.schema is None:
+            self.schema = self._read_data().schema
+        present = [t for t in touched if t in self.existing()]
+        columns = self.schema.fieldNames()
+        rows = staged.select(*columns)
+        if present:
+            folders = [f"{self.data_path}/{BUCKET}={t}" for t in present]
+            current = self.spark.read.schema(self.schema).option("basePath", self.data_path).parquet(*folders)
+            rows = current.unionByName(rows)
+        self._latest(rows).select(*columns).write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
+        self._existing = self.existing() | set(touched)
+        staged.unpersist()
 
     def read(self, keep_deleted: bool = False) -> DataFrame:
         df = self._read_data()

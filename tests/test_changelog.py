@@ -59,3 +59,18 @@ def test_merge_equals_rebuild_and_is_idempotent(spark):
     again = sorted(map(tuple, table.read().select("msg_key", "avg_tmpr_c").collect()))
     rebuilt = sorted(map(tuple, cl.current_view(msgs).select("msg_key", "avg_tmpr_c").collect()))
     assert first == rebuilt == again
+
+
+def test_date_partitioned_view_with_odd_keys(spark):
+    from geoweather.plans.changelog import changelog_view_table
+
+    # Keys made up for the test, some with characters that paths escape.
+    rows = [(0, i, k, rec(i, float(i)), T0) for i, k in enumerate(["1/2023-08-01", "2/x:y", "3", "4/a b", "5/2023-08-01"])]
+    msgs = spark.createDataFrame(rows, DDL)
+    table = changelog_view_table(spark, work_dir(spark, "test-odd-keys"))
+    table.create(_versions(cl.latest_messages(msgs.where("msg_offset < 2"))))
+    merge_changelog(table, msgs, 1)
+    merge_changelog(table, msgs, 1)
+    got = sorted(map(tuple, table.read().select("msg_key", "avg_tmpr_c").collect()))
+    want = sorted(map(tuple, cl.current_view(msgs).select("msg_key", "avg_tmpr_c").collect()))
+    assert got == want
