@@ -55,7 +55,8 @@ def _split_groups(rows, workspace, level, start, width, id_col, text_col, keep_t
 
     Group sizes are pre-aggregated and saved before they are joined back, so a
     group holding a large share of all rows is one row on one side, and Spark
-    can split its rows on the other.
+    can split its rows on the other.  The sizes grow with the corpus, so they
+    are merged at every size rather than broadcast while they are few.
     """
     text = F.coalesce(F.col("row")[text_col], F.lit("")).cast("binary")
     rows = rows.withColumn("digit", F.substring(text, start + 1, width))
@@ -69,7 +70,7 @@ def _split_groups(rows, workspace, level, start, width, id_col, text_col, keep_t
     still_open = F.col("next_grp").isNotNull() & (F.octet_length("digit") == width)
     row = F.col("row") if keep_text else F.col("row").withField(f"`{text_col}`", F.when(F.col("open"), F.col("row")[text_col]))
     split = (
-        rows.join(sizes, ["grp", "digit"], "left")
+        rows.join(sizes.hint("merge"), ["grp", "digit"], "left")
         .withColumn("open", still_open)
         .select(
             row.alias("row"),
