@@ -18,6 +18,7 @@ from geoweather.llm.tables import Workspace
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 4096
 PERMUTATION_ROUNDS = 16
+TASK_BLOCKS = 100_000
 LOOKUP_BINS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -92,7 +93,9 @@ def draw_blocks(sources: DataFrame, workspace: Workspace, seed: int) -> DataFram
     runs = counts.select("source_no", "shard", "first", "n").unionByName(missing)
     runs = runs.join(sources, "source_no").withColumn("last", F.least(F.col("first") + F.col("n"), F.col("quota")) - 1)
     numbers = F.explode(F.sequence("first", "last")).alias("number")
-    taken = runs.where("last >= first").select("source_no", "shard", "blocks", numbers)
+    # the runs are few and small, the blocks they stand for are not
+    runs = runs.where("last >= first").repartition(slots // TASK_BLOCKS + 1, "source_no", "shard")
+    taken = runs.select("source_no", "shard", "blocks", numbers)
     lap = F.floor(F.col("number") / F.col("blocks"))
     block = shuffled_index(F.pmod("number", "blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "source_no", lap))
     return taken.select("source_no", "shard", block.alias("block"))

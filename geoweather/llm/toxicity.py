@@ -60,11 +60,18 @@ def noisy_or(logits: list[float]) -> float:
     return -math.expm1(none)
 
 
-def train(samples: list[tuple[str, int]], rounds: int = 200, min_docs: int = 4) -> SentenceModel:
-    """Fit sentence scores to (text, 0 or 1) pairs by the noisy-or likelihood."""
+def train(samples: list[tuple[str, int]], rounds: int = 150, min_toxic_docs: int = 3, sparsity: float = 1.0) -> SentenceModel:
+    """Fit sentence scores to (text, 0 or 1) pairs by the noisy-or likelihood.
+
+    Only features of ``min_toxic_docs`` toxic texts or more get a weight, and
+    ``sparsity`` holds weights at zero that explain less than about that many
+    texts; otherwise rare harmless words would explain the toxic ones.
+    """
     docs = [[WORDS.findall(s.lower()) for s in SENTENCES.findall(text)] or [[]] for text, _ in samples]
-    seen = Counter(f for doc in docs for f in {f for s in doc for w in s for f in word_features(w)})
-    features = {f: i for i, f in enumerate(f for f, n in seen.items() if n >= min_docs)}
+    seen = Counter(
+        f for doc, (_, y) in zip(docs, samples, strict=True) if y for f in {f for s in doc for w in s for f in word_features(w)}
+    )
+    features = {f: i for i, f in enumerate(f for f, n in seen.items() if n >= min_toxic_docs)}
     known: dict[str, list[int]] = {}
     flat: list[int] = []
     sentence_of: list[int] = []
@@ -88,11 +95,12 @@ def train(samples: list[tuple[str, int]], rounds: int = 200, min_docs: int = 4)
         any_toxic = np.clip(-np.expm1(none), 1e-9, 1)
         pull = np.where(toxic == 1, np.exp(none) / any_toxic, -1.0)
         slope = pull[of] / (1 + np.exp(-logit))
-        ascent = np.append(np.bincount(feature, slope[sentence], len(features)) - 0.3 * weights, slope.sum())
+        pull_back = sparsity * np.tanh(weights / 0.02) + 0.02 * weights
+        ascent = np.append(np.bincount(feature, slope[sentence], len(features)) - pull_back, slope.sum())
         mean, square = 0.9 * mean + 0.1 * ascent, 0.99 * square + 0.01 * ascent**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights + move[:-1], bias + move[-1]
-    return SentenceModel({f: float(weights[i]) for f, i in features.items() if abs(weights[i]) > 1e-3}, float(bias))
+    return SentenceModel({f: float(weights[i]) for f, i in features.items() if abs(weights[i]) > 0.05}, float(bias))
 
 
 def train_model(
