@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
@@ -26,31 +28,18 @@ PRE_TOKENS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 LETTER_OR_NUMBER = regex.compile(r"[\p{L}\p{N}]")
-REMEMBERED = 500_000
-LONGEST_REMEMBERED = 40
+REMEMBERED = 1_000_000
+MERGED_AT_ONCE = 10_000
+PIECES_AT_ONCE = 500_000
 
 
-class PreTokenCounts(dict):
-    """Tokens per pre-token: known whole tokens, then merged ones as they come up."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__(whole_tokens(tokenizer))
-        self.tokenizer, self.proved = tokenizer, len(self)
-
-    def __missing__(self, piece: str) -> int:
-        count = len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        if len(piece) <= LONGEST_REMEMBERED and len(self) < self.proved + REMEMBERED:
-            self[piece] = count
-        return count
-
-
-def unsure_characters() -> regex.Pattern:
+def unsure_characters() -> frozenset[str]:
     """Characters that ``regex`` takes for letters or numbers but Python's Unicode tables don't know.
 
     Libraries with different Unicode versions split texts differently there.
     """
     beyond = (chr(i) for i in range(128, sys.maxunicode + 1) if unicodedata.category(chr(i)) == "Cn")
-    return regex.compile("[" + "".join(c for c in beyond if LETTER_OR_NUMBER.match(c)) + "]|(?!)")
+    return frozenset(c for c in beyond if LETTER_OR_NUMBER.match(c))
 
 
 def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
@@ -71,19 +60,44 @@ class TokenCounter:
             raise ValueError("only byte-level BPE tokenizers without normalizer and prefix space are supported")
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in special):
             raise ValueError("added tokens that take in their surroundings are not supported")
-        self.counts = PreTokenCounts(Tokenizer.from_str(definition))
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.whole = whole_tokens(self.tokenizer)
+        self.counts = dict(self.whole)
         named = sorted((t["content"] for t in special), key=len, reverse=True)
         self.unsure = unsure_characters()
         self.special = regex.compile("|".join(map(regex.escape, named))) if named else None
 
-    def __call__(self, text: str | None) -> int:
-        if not text:
-            return 0
-        if not text.isascii() and self.unsure.search(text):
-            return len(self.counts.tokenizer.encode(text, add_special_tokens=False).ids)
-        parts = self.special.split(text) if self.special else [text]
-        count = self.counts.__getitem__
-        return len(parts) - 1 + sum(sum(map(count, PRE_TOKENS.findall(part))) for part in parts)
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """Counts of the texts, in order; merges are done for many texts together."""
+        held: list[tuple[int, list[str]]] = []
+        size = 0
+        for text in texts:
+            held.append(self.split(text or ""))
+            size += len(held[-1][1])
+            if size >= PIECES_AT_ONCE:
+                yield from self.count(held)
+                held, size = [], 0
+        yield from self.count(held)
+
+    def split(self, text: str) -> tuple[int, list[str]]:
+        """Tokens settled already, and the pre-tokens left to count."""
+        if not text.isascii() and not self.unsure.isdisjoint(text):
+            return len(self.tokenizer.encode(text, add_special_tokens=False).ids), []
+        if self.special is None or not self.special.search(text):
+            return 0, PRE_TOKENS.findall(text)
+        parts = self.special.split(text)
+        return len(parts) - 1, [piece for part in parts for piece in PRE_TOKENS.findall(part)]
+
+    def count(self, held: list[tuple[int, list[str]]]) -> Iterator[int]:
+        if len(self.counts) > REMEMBERED:
+            self.counts = dict(self.whole)
+        rest = list({piece for _, pieces in held for piece in pieces} - self.counts.keys())
+        for i in range(0, len(rest), MERGED_AT_ONCE):
+            some = rest[i : i + MERGED_AT_ONCE]
+            merged = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            self.counts.update(zip(some, np.bincount(merged.word_ids, minlength=len(some)).tolist(), strict=True))
+        for settled, pieces in held:
+            yield settled + sum(map(self.counts.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +120,6 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        counter = _counter(definition.value)
-        return pd.Series([counter(t) for t in texts], dtype="int64")
+        return pd.Series(list(_counter(definition.value)(texts)), dtype="int64")
 
     return count(text)

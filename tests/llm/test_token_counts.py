@@ -30,7 +30,7 @@ def test_counts_equal_the_library(path, tokenizer):
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)] + [" " * 1000, "a" * 5000]
     counter = TokenCounter(open(path, encoding="utf-8").read())
     expected = [len(e.ids) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [counter(t) for t in texts] == expected
+    assert list(counter(texts)) == expected
 
 
 def test_every_character_is_split_as_the_library_splits_it(path, tokenizer):
@@ -39,7 +39,7 @@ def test_every_character_is_split_as_the_library_splits_it(path, tokenizer):
     for c in map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]):
         text = f"a{c}1{c}!{c}"
         split = [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        if split != PRE_TOKENS.findall(text) and not unsure.match(c):
+        if split != PRE_TOKENS.findall(text) and c not in unsure:
             differ.append(f"{ord(c):x}")
     assert differ == []
 
