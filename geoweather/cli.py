@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     job, partition_by = JOBS[args.job]
-    writer = job(spark, args.tables_dir).write.mode("overwrite")
+    writer = job(spark, args.tables_dir).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(args.out_dir)

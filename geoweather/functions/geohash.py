@@ -105,7 +105,7 @@ def with_cell(df, lat: str = "lat", lng: str = "lng", name: str = "cell"):
 def is_valid_cell(cell: Column | str) -> Column:
     """True when the text is exactly 4 characters of the geohash alphabet."""
     cell = _col(cell)
-    return F.coalesce(cell.rlike("^[" + ALPHABET + "]{4}$"), F.lit(False))
+    return F.coalesce(cell.rlike("^[" + ALPHABET + r"]{4}\z"), F.lit(False))
 
 
 def _cell_bit_text(cell: Column) -> Column:

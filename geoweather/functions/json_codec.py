@@ -28,14 +28,25 @@ BAD_VALUE = "bad_value"
 MISSING_REQUIRED = "missing_required"
 
 # A decimal number as JSON or a quoted string may spell it.
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _text_schema(record) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType(), True) for name, _ in record])
 
 
+def _parse(payload: Column, record) -> Column:
+    """The payload as text fields; null unless it is one well-formed JSON object.
+
+    Read as the only element of an array, a payload with anything before or
+    after its object fails to parse or gives another number of elements.
+    """
+    only = F.concat(F.lit("["), payload, F.lit("]"))
+    parsed = F.from_json(only, T.ArrayType(_text_schema(record)), {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
     """(typed value, is-bad flag) of one field parsed as text."""
     if kind == "string":
@@ -77,7 +88,7 @@ def decode(
                 F.struct(
                     F.col(payload).alias("__payload"),
                     F.json_object_keys(payload).alias("__keys"),
-                    F.from_json(payload, _text_schema(record)).alias("__raw"),
+                    _parse(F.col(payload), record).alias("__raw"),
                 )
             )
         ),
@@ -94,9 +105,7 @@ def decode(
     for name in required:
         missing = missing | F.col("__raw").getField(name).isNull()
     unknown = F.size(F.array_except(F.col("__keys"), F.array(*[F.lit(n) for n in names]))) > 0
-    # json_object_keys reads only the first value; a well-formed single
-    # object must also end the text.
-    is_object = F.col("__keys").isNotNull() & F.col("__payload").rlike(r"\}\s*$")
+    is_object = F.col("__keys").isNotNull() & F.col("__raw").isNotNull()
     reason = (
         F.when(F.col("__payload").isNull(), F.lit(NULL_PAYLOAD))
         .when(~is_object, F.lit(MALFORMED))
@@ -134,9 +143,9 @@ def read_fields(payload: Column | str, record: list[tuple[str, str]]) -> Column:
     payload is not a JSON object.
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    raw = F.from_json(payload, _text_schema(record))
+    raw = _parse(payload, record)
     fields = []
     for name, kind in record:
         value, _ = _typed(raw.getField(name), kind)
         fields.append(value.alias(name))
-    return F.when(F.json_object_keys(payload).isNotNull(), F.struct(*fields))
+    return F.when(F.json_object_keys(payload).isNotNull() & raw.isNotNull(), F.struct(*fields))

@@ -21,9 +21,9 @@ def latest_messages(changelog: DataFrame) -> DataFrame:
 
     Returns ``msg_key, topic_part, msg_offset, payload`` (payload null for a
     deletion).  Partial aggregation keeps one candidate per key per task
-    before the shuffle.
+    before the shuffle; repeated rows of a message don't change it.
     """
-    msgs = distinct_messages(changelog).where(F.col("msg_key").isNotNull())
+    msgs = changelog.where(F.col("msg_key").isNotNull())
     return (
         msgs.groupBy("msg_key")
         .agg(F.max_by(F.struct("topic_part", "msg_offset", "payload"), F.struct("msg_offset", "topic_part")).alias("m"))
@@ -54,7 +54,7 @@ def typed_scan(changelog: DataFrame) -> DataFrame:
         F.col("r").isNotNull()
     )
     d = F.col("r.wthr_date")
-    as_date = F.when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(d, "yyyy-MM-dd"))
+    as_date = F.when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(d, "yyyy-MM-dd"))
     cols = [as_date.alias("wthr_date") if c == "wthr_date" else F.col("r").getField(c).alias(c) for c in TYPED_COLUMNS]
     return staged.select("topic_part", "msg_offset", "msg_key", "arrival_ts", *cols)
 

@@ -81,7 +81,7 @@ def quarantine_reason(df: DataFrame) -> F.Column:
     # The text must be the canonical rendering of a real date and equal the
     # partition values.
     good_date = (
-        d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
         & parsed.isNotNull()
         & (F.date_format(parsed, "yyyy-MM-dd") == d)
         & (d == F.concat_ws("-", "year", "month", "day"))

@@ -94,6 +94,10 @@ def hotel_temperature_imputation(spark: SparkSession, tables_dir: str) -> DataFr
     return impute_by_latitude(rows)
 
 
+#: Degrees between a day's outermost training rows below which a line says nothing.
+MIN_LATITUDE_SPREAD = 0.1
+
+
 def impute_by_latitude(rows: DataFrame) -> DataFrame:
     """Fill null ``c``/``f`` from per-day least-squares lines on ``x``.
 
@@ -101,31 +105,14 @@ def impute_by_latitude(rows: DataFrame) -> DataFrame:
     null with ``avg_tmpr_c``, ``avg_tmpr_f``, ``training_rows`` and ``method``.
     """
     train = rows.where(F.col("c").isNotNull() & F.col("x").isNotNull())
-    fits = train.groupBy("wthr_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum("c").alias("sc"),
-        F.sum(F.col("x") * F.col("c")).alias("sxc"),
-        F.count("f").alias("nf"),
-        F.sum("f").alias("sf"),
-        F.sum(F.when(F.col("f").isNotNull(), F.col("x"))).alias("sxf_x"),
-        F.sum(F.when(F.col("f").isNotNull(), F.col("x") * F.col("x"))).alias("sxx_f"),
-        F.sum(F.col("x") * F.col("f")).alias("sxf"),
-    )
-    den_c = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope_c = F.when(den_c != 0, (F.col("n") * F.col("sxc") - F.col("sx") * F.col("sc")) / den_c)
-    den_f = F.col("nf") * F.col("sxx_f") - F.col("sxf_x") * F.col("sxf_x")
-    slope_f = F.when(den_f != 0, (F.col("nf") * F.col("sxf") - F.col("sxf_x") * F.col("sf")) / den_f)
-    model = fits.select(
-        "wthr_date",
-        F.col("n").alias("training_rows"),
-        slope_c.alias("bc"),
-        ((F.col("sc") - F.coalesce(slope_c, F.lit(0.0)) * F.col("sx")) / F.col("n")).alias("ac"),
-        slope_f.alias("bf"),
-        F.when(F.col("nf") > 0, (F.col("sf") - F.coalesce(slope_f, F.lit(0.0)) * F.col("sxf_x")) / F.col("nf")).alias(
-            "af"
-        ),
+    spread = F.max("x") - F.min("x") >= MIN_LATITUDE_SPREAD
+    spread_f = F.max(F.when(F.col("f").isNotNull(), F.col("x"))) - F.min(F.when(F.col("f").isNotNull(), F.col("x"))) >= MIN_LATITUDE_SPREAD
+    model = train.groupBy("wthr_date").agg(
+        F.count(F.lit(1)).alias("training_rows"),
+        F.when(spread, F.regr_slope("c", "x")).alias("bc"),
+        F.when(spread, F.regr_intercept("c", "x")).otherwise(F.avg("c")).alias("ac"),
+        F.when(spread_f, F.regr_slope("f", "x")).alias("bf"),
+        F.when(spread_f, F.regr_intercept("f", "x")).otherwise(F.avg("f")).alias("af"),
     )
     todo = rows.where(F.col("c").isNull())
     # The model has one row per calendar day.

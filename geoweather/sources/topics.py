@@ -7,8 +7,6 @@ same message twice, so readers deduplicate on that pair.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +41,18 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     clean = path.rstrip("/")
-    if clean.endswith(".parquet") and not os.path.isdir(clean):
-        folder, name = os.path.split(clean)
+    if clean.endswith(".parquet") and not _is_folder(spark, clean):
+        folder, _, name = clean.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(clean)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, on whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def publish(
     df: DataFrame,
     payload_columns: list[str],
@@ -77,7 +81,7 @@ def publish(
 
 def write_messages(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write outgoing messages to a folder split by ``topic_part``."""
-    messages.write.mode(mode).partitionBy("topic_part").parquet(path)
+    messages.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("topic_part").parquet(path)
 
 
 def to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

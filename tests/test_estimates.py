@@ -35,3 +35,11 @@ def test_approximate_key_count_within_five_percent(spark, data_root):
     exact = Tables(spark, d).topic("daily_changelog").select("msg_key").where("msg_key IS NOT NULL").distinct().count()
     assert abs(row.approx_keys - exact) <= 0.05 * exact
     assert row.approx_surplus == row.exact_records - row.approx_keys
+
+
+def test_latitudes_that_barely_vary_fall_back_to_the_mean(spark):
+    from geoweather.plans.diagnostics import impute_by_latitude
+
+    rows = [(i, "2023-08-01", 0.1 + i * 1e-9, 10.0 + i, 50.0 + i) for i in range(11)] + [(99, "2023-08-01", 60.0, None, None)]
+    found = impute_by_latitude(spark.createDataFrame(rows, "Id long, wthr_date string, x double, c double, f double")).first()
+    assert abs(found["avg_tmpr_c"] - 15) < 1e-9 and abs(found["avg_tmpr_f"] - 55) < 1e-9

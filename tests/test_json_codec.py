@@ -59,3 +59,17 @@ def test_encode_keeps_nulls(spark):
     df = spark.createDataFrame([(1, None, "é")], "Id bigint, avg_tmpr_c double, Name string")
     text = df.select(json_codec.encode(["Id", "avg_tmpr_c", "Name"])).first()[0]
     assert '"avg_tmpr_c":null' in text and "é" in text
+
+
+def test_anything_but_one_object_is_malformed(spark):
+    """Deliberately corrupted payloads, made up for the test."""
+    from geoweather.functions.json_codec import decode, read_fields
+
+    bad = ["{'lat':1.5}", '{"lat":1}{"lng":2}', '{"lat":1} x}', '{"lat":1},{"lat":2}', '{"lat":"a\tb"}', '{"lat":1', "[]", "", "1"]
+    good = ['{"lat":1.5}', ' {"lat":"2"} ', "{}", '{"lat":null}']
+    rows = spark.createDataFrame([(p,) for p in bad + good], "payload string")
+    record = [("lat", "double")]
+    reasons = {r["payload"]: r["reason"] for r in decode(rows, record).collect()}
+    assert reasons == dict.fromkeys(bad, "malformed") | dict.fromkeys(good)
+    read = {r[0]: r[1] for r in rows.select("payload", read_fields("payload", record)).collect()}
+    assert [p for p in bad + good if read[p] is not None] == good
