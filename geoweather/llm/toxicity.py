@@ -9,6 +9,7 @@ the sentence scores, which then locate the offending sentences.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -67,24 +68,24 @@ def train(samples: list[tuple[str, int]], rounds: int = 150, min_toxic_docs: int
     ``sparsity`` holds weights at zero that explain less than about that many
     texts; otherwise rare harmless words would explain the toxic ones.
     """
-    docs = [[WORDS.findall(s.lower()) for s in SENTENCES.findall(text)] or [[]] for text, _ in samples]
+    once: dict[str, str] = {}  # holds each word once, however often it occurs
+    docs = [[[once.setdefault(w, w) for w in WORDS.findall(s.lower())] for s in SENTENCES.findall(text)] or [[]] for text, _ in samples]
     seen = Counter(
         f for doc, (_, y) in zip(docs, samples, strict=True) if y for f in {f for s in doc for w in s for f in word_features(w)}
     )
     features = {f: i for i, f in enumerate(f for f, n in seen.items() if n >= min_toxic_docs)}
     known: dict[str, list[int]] = {}
-    flat: list[int] = []
-    sentence_of: list[int] = []
+    flat, sentence_of = array("q"), array("q")
     doc_of: list[int] = []
     for d, doc in enumerate(docs):
         for sentence in doc:
             for w in sentence:
                 if w not in known:
                     known[w] = [features[f] for f in word_features(w) if f in features]
-                flat += known[w]
-                sentence_of += [len(doc_of)] * len(known[w])
+                flat.extend(known[w])
+                sentence_of.extend([len(doc_of)] * len(known[w]))
             doc_of.append(d)
-    del docs, known
+    del docs, known, once
     of, sentence, feature = np.array(doc_of), np.array(sentence_of, np.int64), np.array(flat, np.int64)
     toxic = np.array([y for _, y in samples], float)
     weights, bias = np.zeros(len(features)), -6.0
