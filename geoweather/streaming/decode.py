@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geoweather.functions import json_codec
 from geoweather.operators import decode
@@ -64,24 +67,39 @@ def start_decode_split(
     accepted_path: str,
     rejected_path: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
 ):
     """Decode once per micro-batch and write both outputs from that batch.
 
     Reads the source once; each batch goes to ``batch_id=N`` folders that a
-    replay overwrites.
+    replay overwrites.  Messages may arrive in any order and any time late:
+    repeats are found by position in what earlier batches wrote, not by a
+    watermark.
     """
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch_folder(json_codec.accepted(batch), accepted_path, batch_id)
-        bad = json_codec.rejected(batch).select("topic_part", "msg_offset", "reason", "payload")
+        decoded = _DECODERS[kind](batch).persist()
+        fresh = _unseen(decoded, [accepted_path, rejected_path], batch_id)
+        write_batch_folder(json_codec.accepted(fresh), accepted_path, batch_id)
+        bad = json_codec.rejected(fresh).select("topic_part", "msg_offset", "reason", "payload")
         write_batch_folder(bad, rejected_path, batch_id)
-        batch.unpersist()
+        decoded.unpersist()
+
+    return run(messages.writeStream.foreachBatch(split), checkpoint, trigger)
 
-    writer = decoded_stream(messages, kind, lateness).writeStream.foreachBatch(split)
-    return run(writer, checkpoint, trigger)
+
+def _unseen(decoded: DataFrame, folders: list[str], batch_id: int) -> DataFrame:
+    """The messages that no batch before ``batch_id`` wrote to ``folders``.
+
+    Only the range of offsets that the batch touches is read back.
+    """
+    if batch_id == 0:
+        return decoded
+    low, high = decoded.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    read = decoded.sparkSession.read.schema("topic_part int, msg_offset bigint, batch_id bigint")
+    written = reduce(DataFrame.unionByName, [read.parquet(folder) for folder in folders])
+    seen = written.where((F.col("batch_id") < batch_id) & F.col("msg_offset").between(low, high))
+    return decoded.join(seen, ["topic_part", "msg_offset"], "left_anti")
 
 
 def read_batches(spark, folder: str) -> DataFrame:
