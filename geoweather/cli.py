@@ -28,6 +28,7 @@ JOBS = {
     "hotel_daily_weather_from_topic": (hotel_weather.hotel_daily_weather_from_topic, ["wthr_date"]),
     "hotel_daily_weather_incremental_upsert": (incremental.hotel_daily_weather_incremental_upsert, ["wthr_date"]),
     "hotel_daily_weather_stream": (streaming.hotel_daily_weather_stream, ["wthr_date"]),
+    "city_monthly_weather": (hotel_weather.city_monthly_weather, []),
     "hotel_weather_coverage": (hotel_weather.hotel_weather_coverage, []),
     "decode_weather_messages": (messages.decode_weather_messages, ["topic_part"]),
     "decode_hotel_messages": (messages.decode_hotel_messages, []),
@@ -39,8 +40,10 @@ JOBS = {
     "weather_reading_passing": (history.weather_reading_passing, ["year", "month", "day"]),
     "cell_day_stats": (history.cell_day_stats, []),
     "stage_weather_topic": (history.stage_weather_topic, ["topic_part"]),
+    "stage_hotel_topic": (messages.stage_hotel_topic, []),
     "stage_day_topic": (history.stage_day_topic, []),
     "changelog_current_view": (changelog.changelog_current_view, []),
+    "changelog_version_history": (changelog.changelog_version_history, []),
     "changelog_typed_scan": (changelog.changelog_typed_scan, []),
     "encode_hotel_day_json": (changelog.encode_hotel_day_json, []),
     "output_audit": (changelog.output_audit, []),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoweather.functions.json_codec import read_fields
@@ -37,6 +37,30 @@ def current_view(changelog: DataFrame) -> DataFrame:
     return with_payload_fields(latest).select("msg_key", *HOTEL_DAY_FIELDS)
 
 
+def version_history(changelog: DataFrame) -> DataFrame:
+    """Every value a key has had, with the time span in which it held.
+
+    A message takes effect at the latest arrival among the key's messages up
+    to it, so late arrivals never reverse the order of offsets.  Deletions end
+    the value before them and give no row.  Payloads are read before the
+    shuffle, and one shuffle by key serves both the removal of repeated
+    messages and the ordering.
+    """
+    values = ["Id", "wthr_date", "avg_tmpr_f", "avg_tmpr_c"]
+    typed = with_payload_fields(changelog.where(F.col("msg_key").isNotNull()))
+    typed = typed.select("msg_key", "topic_part", "msg_offset", "arrival_ts", F.col("payload").isNotNull().alias("live"), *values)
+    order = Window.partitionBy("msg_key").orderBy("msg_offset", "topic_part")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (
+        typed.repartition("msg_key")
+        .distinct()
+        .withColumn("valid_from", F.max("arrival_ts").over(so_far))
+        .withColumn("version", F.count_if("live").over(so_far))
+        .withColumn("valid_to", F.lead("valid_from").over(order))
+    )
+    return spans.where("live").select("msg_key", "version", "valid_from", "valid_to", *values)
+
+
 def with_payload_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the 14 hotel-day fields read by exact name from the payload."""
     rec = read_fields(payload, HOTEL_DAY_RECORD)

@@ -32,6 +32,11 @@ def changelog_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.typed_scan(Tables(spark, tables_dir).topic("daily_changelog"))
 
 
+def changelog_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reported value of each hotel-day with the time span in which it held."""
+    return cl.version_history(Tables(spark, tables_dir).topic("daily_changelog"))
+
+
 def changelog_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotel-days appearing more than once in the changelog."""
     return cl.duplicate_keys(changelog_typed_scan(spark, tables_dir))

@@ -8,6 +8,8 @@ it to the input tables.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,3 +128,34 @@ def hotel_weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.col("days_with_temperature") / F.col("days")).alias("coverage"),
         )
     )
+
+
+def city_monthly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather at the hotels of each city and month."""
+    return by_city_and_month(hotel_daily_weather(spark, tables_dir))
+
+
+def by_city_and_month(hotel_days: DataFrame) -> DataFrame:
+    """Mean, coldest and warmest hotel-day per ``(Country, City, month)``.
+
+    Each measured hotel-day weighs the same.  Country codes are compared in
+    upper case; nulls form groups of their own.  Days are summed up per hotel
+    first, so that counting hotels needs no second copy of the rows.
+    """
+    country = F.translate("Country", string.ascii_lowercase, string.ascii_uppercase).alias("Country")
+    rows = hotel_days.select(country, "City", F.substring("wthr_date", 1, 7).alias("month"), "Id", "avg_tmpr_c", "avg_tmpr_f")
+    per_hotel = rows.groupBy("Country", "City", "month", "Id").agg(
+        F.count("*").alias("days"),
+        F.count("avg_tmpr_c").alias("n_c"), F.sum("avg_tmpr_c").alias("sum_c"),
+        F.min("avg_tmpr_c").alias("min_c"), F.max("avg_tmpr_c").alias("max_c"),
+        F.count("avg_tmpr_f").alias("n_f"), F.sum("avg_tmpr_f").alias("sum_f"),
+    )
+    return per_hotel.groupBy("Country", "City", "month").agg(
+        F.count("Id").alias("hotels"),
+        F.sum("days").alias("hotel_days"),
+        F.sum("n_c").alias("measured_days"),
+        F.try_divide(F.sum("sum_c"), F.sum("n_c")).alias("avg_tmpr_c"),
+        F.min("min_c").alias("min_tmpr_c"),
+        F.max("max_c").alias("max_tmpr_c"),
+        F.try_divide(F.sum("sum_f"), F.sum("n_f")).alias("avg_tmpr_f"),
+    )

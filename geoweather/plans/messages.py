@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweather.functions.geohash import geohash4
+from geoweather.functions.json_codec import encode
 from geoweather.functions.keys import DAY_KEY
 from geoweather.operators import decode
 from geoweather.operators.hotels import hotel_dimension as _dimension
 from geoweather.operators.hotels import identity_conflicts
 from geoweather.operators.joins import cross_with_calendar
+from geoweather.operators.lateness import lateness_summary, message_lateness
 from geoweather.operators.windows import nearest_time_gap
 from geoweather.plans.tables import Tables
 from geoweather.schemas import DAY_FIELDS, HOTEL_FIELDS, WEATHER_RECORD
@@ -77,6 +79,18 @@ def hotel_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dimension(Tables(spark, tables_dir).hotels())
 
 
+def stage_hotel_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean message per hotel, with the cell of its coordinates where it has one."""
+    hotels = hotel_dimension(spark, tables_dir)
+    hotels = hotels.withColumn("GeoHash", F.coalesce(geohash4("Latitude", "Longitude"), "GeoHash"))
+    return hotels.select("Id", "GeoHash", encode(HOTEL_FIELDS).alias("payload"))
+
+
+def weather_topic_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late weather messages arrive, per topic partition: the delay a stream must allow."""
+    return lateness_summary(message_lateness(Tables(spark, tables_dir).topic("weather_topic")))
+
+
 def hotel_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids sent with differing attributes or cells."""
     return identity_conflicts(Tables(spark, tables_dir).hotels())
