@@ -13,9 +13,9 @@ a partition:
 4. rewrites those date partitions in one job with a dynamic partition
    overwrite (Spark stages the files and swaps the partitions in at commit).
 
-The map keys are the record of applied partitions: a re-run skips every
-partition found there (a partition that changed no hotel-day leaves no key
-and is simply computed again, changing nothing).
+A partition is recorded as applied after its whole merge has committed.  A
+re-run reads only partitions without a record; one that was stopped half way
+is applied again, which sets the same entries.
 
 Means are read from the sum of all entries, so they are exact over non-null
 values whatever the order of partitions.
@@ -27,6 +27,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from geoweather.operators import hotel_days as hd
 from geoweather.operators.hotels import hotel_cells, hotel_dimension
@@ -54,6 +55,10 @@ class HotelDayTable:
     def data(self) -> str:
         return f"{self.path}/data"
 
+    @property
+    def records(self) -> str:
+        return f"{self.path}/applied"
+
     def create(self, hotels: DataFrame, days: DataFrame) -> None:
         """All hotel-days with no contributions yet."""
         dims = hotel_dimension(hotels).select("Id", *HOTEL_ATTRS)
@@ -61,15 +66,27 @@ class HotelDayTable:
             "Id", *HOTEL_ATTRS, *DAY_FIELDS, F.create_map().cast(f"map<string,{_STATS_TYPE}>").alias("parts")
         )
         rows.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
-        self.schema = self.spark.read.parquet(self.data).schema
-        self.columns = [f.name for f in self.schema.fields]
+        no_parts = self.spark.createDataFrame([], "part string")
+        no_parts.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.records)
+        self._load_schema()
+
+    def _load_schema(self) -> None:
+        """The stored schema, with dates as the text they are (Spark guesses types of partition values)."""
+        if self.schema is None:
+            stored = self.spark.read.parquet(self.data).schema
+            self.schema = StructType([StructField(f.name, StringType()) if f.name == "wthr_date" else f for f in stored])
+            self.columns = self.schema.fieldNames()
 
     def applied(self) -> set[str]:
-        """History partitions already merged into some row (one small job)."""
-        keys = self.spark.read.parquet(self.data).select(F.explode(F.map_keys("parts")).alias("p")).distinct()
-        return {r[0] for r in keys.collect()}
+        """History partitions whose merge is complete."""
+        return {r[0] for r in self.spark.read.schema("part string").parquet(self.records).collect()}
 
     def apply(self, part: str, contributions: DataFrame, dates: list[str] | None = None) -> None:
+        """Merge a history partition and record it as applied."""
+        self.merge(part, contributions, dates)
+        self.spark.createDataFrame([(part,)], "part string").coalesce(1).write.mode("append").parquet(self.records)
+
+    def merge(self, part: str, contributions: DataFrame, dates: list[str] | None = None) -> None:
         """Set partition ``part``'s entry from ``(Id, wthr_date, STATS)`` rows.
 
         ``dates`` lists the table partitions the rows touch (computed when not
@@ -83,9 +100,7 @@ class HotelDayTable:
             # overwrite writes to a staging area and swaps partitions in only
             # at job commit, after every task has read its input, so the
             # folders can be rewritten by the same job.
-            if self.schema is None:
-                self.schema = self.spark.read.parquet(self.data).schema
-                self.columns = [f.name for f in self.schema.fields]
+            self._load_schema()
             plain = all(re.fullmatch(r"[0-9A-Za-z_.-]{1,64}", d or "") for d in dates)
             if plain:
                 folders = [f"{self.data}/wthr_date={d}" for d in dates]
@@ -111,7 +126,8 @@ class HotelDayTable:
 
     def read(self) -> DataFrame:
         """The hotel daily weather rows with means over all contributions."""
-        df = self.spark.read.parquet(self.data)
+        self._load_schema()
+        df = self.spark.read.schema(self.schema).parquet(self.data)
         vals = F.map_values("parts")
 
         def total(field: str) -> F.Column:
@@ -156,16 +172,16 @@ def partition_contributions(hotels: DataFrame, days: DataFrame, history: DataFra
 
 def apply_history(table: HotelDayTable, hotels: DataFrame, days: DataFrame, history: DataFrame) -> None:
     """Apply every history partition not yet applied, in ascending order."""
-    parts = sorted(r[0] for r in history.select(part_key().alias("p")).distinct().collect())
-    contributions = partition_contributions(hotels, days, history).cache()
+    found = {r[0] for r in history.select(part_key().alias("p")).distinct().collect()}
+    parts = sorted(found - table.applied())
+    if not parts:
+        return
+    contributions = partition_contributions(hotels, days, history.where(part_key().isin(parts))).cache()
     # Dates each partition touches: at most a few per partition.
     touched: dict[str, list[str]] = {}
     for row in contributions.select("part", "wthr_date").distinct().collect():
         touched.setdefault(row[0], []).append(row[1])
-    done = table.applied()
     for part in parts:
-        if part in done:
-            continue
         rows = contributions.where(F.col("part") == F.lit(part)).drop("part")
         table.apply(part, rows, dates=touched.get(part, []))
     contributions.unpersist()

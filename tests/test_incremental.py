@@ -49,7 +49,7 @@ def test_partitions_merge_to_the_batch_result_and_reapply_changes_nothing(spark)
         (r.Id, r.wthr_date, r.avg_tmpr_c, r.avg_tmpr_f) for r in daily_weather(hotels, days, history).collect()
     )
     assert got == want
-    assert table.applied() == {"2023/08/01", "2023/08/02"}
+    assert table.applied() == {"2023/08/01", "2023/08/02", "2023/08/09"}
 
 
 def test_reopened_table_continues(spark):
@@ -68,3 +68,24 @@ def test_reopened_table_continues(spark):
     reopened = HotelDayTable(spark, path)
     apply_history(reopened, hotels, days, history)
     assert [(r.avg_tmpr_c, r.avg_tmpr_f) for r in reopened.read().collect()] == [(20.0, 60.0)]
+
+
+def test_stopped_partition_is_finished_and_applied_ones_are_not_read_again(spark):
+    hotels = spark.createDataFrame([(0, 0, T0, 1, "A", "x", "y", "z", 0.0, 0.0, "s000")], HOTEL_DDL)
+    days = spark.createDataFrame(
+        [("2023-08-01", "2023", "08", "01"), ("2023-08-02", "2023", "08", "02")],
+        "wthr_date string, year string, month string, day string",
+    )
+    old = [(0.01, 0.01, 50.0, 10.0, f"2023-08-0{d}", "2023", "08", "01") for d in (1, 2)]
+    table = HotelDayTable(spark, work_dir(spark, "test-upsert-stopped"))
+    table.create(hotels, days)
+    history = spark.createDataFrame(old, HISTORY_DDL)
+    rows = partition_contributions(hotels, days, history).drop("part")
+    table.merge("2023/08/01", rows.where("wthr_date = '2023-08-01'"))  # stopped before the second date
+    apply_history(table, hotels, days, history)
+    assert {(r.wthr_date, r.avg_tmpr_c) for r in table.read().collect()} == {("2023-08-01", 10.0), ("2023-08-02", 10.0)}
+
+    # the applied partition would count twice as warm if it were read again
+    later = [(*r[:3], 20.0, *r[4:]) for r in old] + [(0.01, 0.01, 50.0, 30.0, "2023-08-02", "2023", "08", "02")]
+    apply_history(table, hotels, days, spark.createDataFrame(later, HISTORY_DDL))
+    assert {(r.wthr_date, r.avg_tmpr_c) for r in table.read().collect()} == {("2023-08-01", 10.0), ("2023-08-02", 20.0)}
