@@ -13,7 +13,7 @@ a partition:
 4. rewrites those date partitions in one job with a dynamic partition
    overwrite (Spark stages the files and swaps the partitions in at commit).
 
-A partition is recorded as applied after its whole merge has committed.  A
+Partitions are recorded as applied after their whole merges have committed.  A
 re-run reads only partitions without a record; one that was stopped half way
 is applied again, which sets the same entries.
 
@@ -41,6 +41,8 @@ def part_key() -> F.Column:
     """History partition of a row as text: yyyy/mm/dd."""
     return F.concat_ws("/", "year", "month", "day")
 
+#: Partitions merged between two records; a stopped run applies at most so many again.
+RECORD_EVERY = 20
 _STATS_TYPE = "struct<readings:bigint,n_c:bigint,sum_c:double,n_f:bigint,sum_f:double>"
 
 
@@ -84,7 +86,11 @@ class HotelDayTable:
     def apply(self, part: str, contributions: DataFrame, dates: list[str] | None = None) -> None:
         """Merge a history partition and record it as applied."""
         self.merge(part, contributions, dates)
-        self.spark.createDataFrame([(part,)], "part string").coalesce(1).write.mode("append").parquet(self.records)
+        self.record([part])
+
+    def record(self, parts: list[str]) -> None:
+        """Note that the merges of these history partitions are complete."""
+        self.spark.createDataFrame([(p,) for p in parts], "part string").coalesce(1).write.mode("append").parquet(self.records)
 
     def merge(self, part: str, contributions: DataFrame, dates: list[str] | None = None) -> None:
         """Set partition ``part``'s entry from ``(Id, wthr_date, STATS)`` rows.
@@ -181,9 +187,12 @@ def apply_history(table: HotelDayTable, hotels: DataFrame, days: DataFrame, hist
     touched: dict[str, list[str]] = {}
     for row in contributions.select("part", "wthr_date").distinct().collect():
         touched.setdefault(row[0], []).append(row[1])
-    for part in parts:
-        rows = contributions.where(F.col("part") == F.lit(part)).drop("part")
-        table.apply(part, rows, dates=touched.get(part, []))
+    for start in range(0, len(parts), RECORD_EVERY):
+        merged = parts[start : start + RECORD_EVERY]
+        for part in merged:
+            rows = contributions.where(F.col("part") == F.lit(part)).drop("part")
+            table.merge(part, rows, dates=touched.get(part, []))
+        table.record(merged)
     contributions.unpersist()
 
 
