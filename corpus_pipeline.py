@@ -15,8 +15,15 @@ from geoweather.llm.tables import Workspace, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language (no text, or no letter in it)."""
-    found = language_id.detect_language(docs, language_id.train_labeller(docs))
+    """Drop documents without any recognisable language (no text, or no letter in it).
+
+    Where no document has a usable label, no language can be learned, and
+    every text with a letter stays.
+    """
+    labeller = language_id.train_labeller(docs)
+    if labeller is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.detect_language(docs, labeller)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 
