@@ -1,6 +1,7 @@
 """Prepares a text corpus for training: a chain of stages over ``documents``.
 
-Each stage gets the documents its predecessor kept, and its result is written
+Each stage gets the documents its predecessor kept; the last one makes the
+shards of mixed text from them.  A stage's result is written
 as Parquet before the next one starts, so lost executors cost at most the
 running stage.
 """
@@ -46,9 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes words of, and how many, repeats counted."""
-    mixed = mixing.mix_sources(docs, Workspace.create(spark, "pipeline-mix"))
-    return mixed.where("taken > 0").select("row.*", "size", "source_size", "target", "taken")
+    """The training text: blocks of the documents' words, by source in target proportions."""
+    return mixing.mixed_blocks(docs, Workspace.create(spark, "pipeline-mix"))
 
 
 STAGES = [

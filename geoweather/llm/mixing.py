@@ -4,8 +4,8 @@ Each source's documents are laid end to end and packed into blocks of fixed
 length.  Every output shard draws how many blocks it takes of each source
 from a multinomial distribution.  A source's draws are numbered through, and
 a pseudorandom permutation of the source's block indexes says which block a
-number stands for; a join by index fetches it.  No block repeats before all
-others of its source were taken.
+number stands for; a join by index fetches its text.  No block repeats before
+all others of its source were taken.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ SHARD_BLOCKS = 4096
 PERMUTATION_ROUNDS = 16
 TASK_BLOCKS = 100_000
 LOOKUP_BINS = 1024
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"\x20\x09-\x0D"
+WORD = f"[^{SPACE}]+"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -63,13 +64,14 @@ def shuffled_index(index: Column, size: Column, key: Column) -> Column:
 
 
 def draw_blocks(sources: DataFrame, workspace: Workspace, seed: int) -> DataFrame:
-    """(source_no, block, shard) for every block that the mix takes.
+    """(source_no, block, shard, number) for every block that the mix takes.
 
     ``sources`` has source_no, blocks (how many it has) and quota (how many
     to take).  Each slot of a shard draws its source with a probability in
     proportion to the quotas, which makes the counts per shard multinomial.
     Draws beyond a source's quota are left out and closing shards take what
-    is missing, so every source ends at its quota.
+    is missing, so every source ends at its quota.  ``number`` counts a
+    source's draws from 0.
     """
     slots = sources.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()[0]
     running = F.sum("quota").over(Window.orderBy("source_no"))
@@ -98,7 +100,7 @@ def draw_blocks(sources: DataFrame, workspace: Workspace, seed: int) -> DataFram
     taken = runs.select("source_no", "shard", "blocks", numbers)
     lap = F.floor(F.col("number") / F.col("blocks"))
     block = shuffled_index(F.pmod("number", "blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "source_no", lap))
-    return taken.select("source_no", "shard", block.alias("block"))
+    return taken.select("source_no", "shard", "number", block.alias("block"))
 
 
 def mix_sources(
@@ -122,13 +124,69 @@ def mix_sources(
     each row (for a whole number ``most``).  The same table and seed give the
     same mix.  Null sources are one source; empty texts are never taken.  The
     input's columns come back as the struct ``row``.
+    """
+    carried = [F.col(f"`{c}`") for c in docs.columns if keep_text or c != text_col]
+    numbered, spans, draws = _plan(docs, F.struct(*carried), workspace, id_col, text_col, source_col, weights, share, most, seed)
+    times = draws.groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    begin, end = F.col("block") * BLOCK_WORDS, (F.col("block") + 1) * BLOCK_WORDS
+    words = F.least("end", end) - F.greatest("begin", begin)
+    within = F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), F.floor((F.col("end") - 1) / BLOCK_WORDS))
+    pieces = spans.where("end > begin").select("uid", "source_no", "begin", "end", F.explode(within).alias("block"))
+    taken = pieces.join(times, ["source_no", "block"]).groupBy("uid").agg(F.sum(words * F.col("times")).alias("taken"))
+    return numbered.join(taken, "uid", "left").select(
+        "row", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")
+    )
+
+
+def mixed_blocks(
+    docs: DataFrame,
+    workspace: Workspace,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    most: float = 2,
+    seed: int = 20,
+) -> DataFrame:
+    """The mix itself: (shard, slot, source, text) for each block taken, repeats included.
+
+    ``slot`` numbers the blocks of a shard from 0, in random order.  The blocks
+    are those that ``mix_sources`` counts for the same table and seed.  Words
+    keep the spacing between them; a new document in a block begins on a new
+    line.
+    """
+    numbered, spans, draws = _plan(docs, F.col(f"`{text_col}`"), workspace, id_col, text_col, source_col, weights, share, most, seed)
+    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "number"), "source_no", "number")
+    places = draws.withColumn("slot", F.row_number().over(in_shard) - 1).groupBy("source_no", "block")
+    places = places.agg(F.collect_list(F.struct("shard", "slot")).alias("places"))
+
+    # words put in front stand for the part of the first block that other documents fill
+    ahead = F.pmod("begin", F.lit(BLOCK_WORDS)).cast("int")
+    text = F.concat(F.repeat(F.lit("x "), ahead), F.regexp_replace("row", f"^[{SPACE}]+", ""))
+    parts = F.regexp_extract_all(text, F.lit(f"((?:[^{SPACE}]++[{SPACE}]*+){{1,{BLOCK_WORDS}}})"), F.lit(1))
+    pieces = numbered.select("uid", "row").join(spans.where("end > begin"), "uid")
+    pieces = pieces.select("source_no", "begin", ahead.alias("ahead"), F.posexplode(parts).alias("nth", "part"))
+    part = F.when(F.col("nth") == 0, F.expr("substring(part, 2 * ahead + 1)")).otherwise(F.col("part"))
+    pieces = pieces.select("source_no", (F.floor(F.col("begin") / BLOCK_WORDS) + F.col("nth")).alias("block"), "begin", part.alias("part"))
+    blocks = pieces.groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("begin", "part"))).alias("parts"))
+    blocks = blocks.select("source_no", "block", F.array_join(F.col("parts.part"), "\n").alias("text"))
+    names = workspace.spark.read.parquet(f"{workspace.folder}/sources").select("source_no", "source")
+    taken = blocks.join(places, ["source_no", "block"]).join(names, "source_no")
+    return taken.select(F.explode("places").alias("place"), "source", "text").select("place.shard", "place.slot", "source", "text")
+
+
+def _plan(
+    docs: DataFrame, row: Column, workspace: Workspace, id_col: str, text_col: str, source_col: str,
+    weights: tuple[float, ...], share: float, most: float, seed: int,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents with their sources' numbers, their spans, and the blocks drawn.
 
     Positions in a source are summed in two steps, within about sqrt(rows)
     buckets and over them, so no task orders a whole source.
     """
-    carried = [F.col(f"`{c}`") for c in docs.columns if keep_text or c != text_col]
     rows = docs.select(
-        F.struct(*carried).alias("row"),
+        row.alias("row"),
         F.col(f"`{source_col}`").alias("source"),
         F.coalesce(F.regexp_count(F.col(f"`{text_col}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("place"),
@@ -145,16 +203,8 @@ def mix_sources(
     numbered = rows.join(sources, rows["source"].eqNullSafe(sources["source"]))
     spans = _spans(numbered.select("uid", "source_no", "size", "place", F.pmod("place", F.lit(buckets)).alias("bucket")))
 
-    times = draw_blocks(sources.select("source_no", "blocks", "quota"), workspace, seed)
-    times = times.groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    begin, end = F.col("block") * BLOCK_WORDS, (F.col("block") + 1) * BLOCK_WORDS
-    words = F.least("end", end) - F.greatest("begin", begin)
-    within = F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), F.floor((F.col("end") - 1) / BLOCK_WORDS))
-    pieces = spans.where("end > begin").select("uid", "source_no", "begin", "end", F.explode(within).alias("block"))
-    taken = pieces.join(times, ["source_no", "block"]).groupBy("uid").agg(F.sum(words * F.col("times")).alias("taken"))
-    return numbered.join(taken, "uid", "left").select(
-        "row", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")
-    )
+    draws = draw_blocks(sources.select("source_no", "blocks", "quota"), workspace, seed)
+    return numbered, spans, draws
 
 
 def _spans(rows: DataFrame) -> DataFrame:

@@ -67,6 +67,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
 
 
+def mixed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks of text that the mix with source weights 5, 2, 1 consists of."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mixed_blocks(docs, Workspace.create(spark, "mixed-text"))
+
+
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with exactly the same text, and which one stays."""
     docs = read_table(spark, folder, "documents")

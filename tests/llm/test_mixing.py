@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from geoweather.llm.mixing import BLOCK_WORDS, mix_sources, shuffled_index
+from geoweather.llm.mixing import BLOCK_WORDS, mix_sources, mixed_blocks, shuffled_index
 
 
 def targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
@@ -49,6 +49,28 @@ def test_sources_reach_their_targets(documents, workspace):
     assert {r["row"]["doc_id"]: r["taken"] for r in again} == {r["row"]["doc_id"]: r["taken"] for r in rows}
 
 
+def test_mixed_text_has_the_words_that_are_counted(documents, workspace):
+    rng = random.Random(9)
+    sources = [rng.choice(["a", "b", None]) for _ in range(150)]
+    texts = [None, " \n", *("  " * (i % 2) + "".join(f"d{i}w{n}{rng.choice([' ', chr(10)])}" for n in range(rng.randrange(300))) for i in range(2, 150))]
+    docs = documents(texts, sources)
+    counted = {r["row"]["doc_id"]: r["taken"] for r in mix_sources(docs, workspace).collect()}
+    blocks = mixed_blocks(docs, workspace.create(workspace.spark, "blocks")).collect()
+    found = dict.fromkeys(counted, 0)
+    for r in blocks:
+        words = r["text"].split()
+        assert 0 < len(words) <= BLOCK_WORDS
+        for word in words:
+            doc = int(word[1 : word.index("w")])
+            assert sources[doc] == r["source"] and word in texts[doc]
+            found[doc] += 1
+    assert found == counted and sum(found.values()) > 10_000
+    shards = defaultdict(list)
+    for r in blocks:
+        shards[r["shard"]].append(r["slot"])
+    assert all(sorted(slots) == list(range(len(slots))) for slots in shards.values())
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 1000])
 def test_index_permutation(spark, size):
     image = spark.range(size).select(shuffled_index(F.col("id"), F.lit(size).cast("long"), F.lit(5).cast("long")).alias("x"))
