@@ -4,7 +4,8 @@ The writer stores one gzip member per record.  Of pages with equal payloads
 one is stored as a response; the others are revisit records that name it and
 keep only their HTTP headers.  The reader checks every record; where a check
 fails it searches for the next valid gzip member or version line, goes on
-from there, and reports the bytes in between as a quarantined gap.
+from there, and reports the bytes in between as a quarantined gap.  It does
+the same inside a gzip member that holds several records.
 """
 
 from __future__ import annotations
@@ -157,62 +158,99 @@ def parse_record(data: bytes, start: int = 0) -> tuple[Record, int]:
     return record, end + 4
 
 
-def unpack_member(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and the position after it."""
+def unpack_member(data: bytes, start: int) -> tuple[bytes, int | None, str | None]:
+    """The content of the gzip member at ``start``, the position after it, and what is wrong.
+
+    A damaged member gives the content before the damage and no position.
+    """
     unpacker = zlib.decompressobj(wbits=31)
     content, position = [], start
-    try:
-        while not unpacker.eof and position < len(data):
+    while not unpacker.eof and position < len(data):
+        before = unpacker.copy()
+        try:
             content.append(unpacker.decompress(data[position : position + 65536]))
-            position += 65536
-    except zlib.error as e:
-        raise Damaged("gzip member fails its checks") from e
+        except zlib.error:
+            # byte by byte, nothing that comes before the damage is lost
+            try:
+                for i in range(position, len(data)):
+                    content.append(before.decompress(data[i : i + 1]))
+            except zlib.error:
+                pass
+            return b"".join(content), None, "gzip member fails its checks"
+        position += 65536
     if not unpacker.eof:
-        raise Damaged("unended gzip member")
-    return b"".join(content), min(position, len(data)) - len(unpacker.unused_data)
+        return b"".join(content), None, "unended gzip member"
+    return b"".join(content), min(position, len(data)) - len(unpacker.unused_data), None
+
+
+def read_content(content: bytes) -> tuple[list[Record], list[str]]:
+    """The valid records of a member's content, and the problem of each gap between them."""
+    records, problems, position = [], [], 0
+    while position < len(content):
+        try:
+            record, position = parse_record(content, position)
+            records.append(record)
+        except Damaged as e:
+            end = next((p for p in VERSION_LINE.finditer(content, position + 1) if _starts_record(content, p.start())), None)
+            end = end.start() if end else len(content)
+            problems.append(f"{e} (bytes {position} to {end} of the member's content)")
+            position = end
+    return records, problems
 
 
-def read_one(data: bytes, start: int) -> tuple[list[Record], int]:
-    """The records of the gzip member at ``start``, or the plain record there."""
+def _starts_record(data: bytes, start: int) -> bool:
+    try:
+        parse_record(data, start)
+    except Damaged:
+        return False
+    return True
+
+
+def read_one(data: bytes, start: int) -> tuple[list[Record], list[str], int | None]:
+    """Records and problems of the gzip member at ``start``, or the plain record there.
+
+    The position after it is None if damage hides it.  Raises Damaged if
+    there is no valid record, unless the member is empty.
+    """
     if not data.startswith(GZIP_MAGIC, start):
         record, end = parse_record(data, start)
-        return [record], end
-    content, end = unpack_member(data, start)
-    records, inner = [], 0
-    while inner < len(content):
-        record, inner = parse_record(content, inner)
-        records.append(record)
-    return records, end
+        return [record], [], end
+    content, end, problem = unpack_member(data, start)
+    records, problems = read_content(content)
+    problems += [problem] if problem else []
+    if problems and not records:
+        raise Damaged(problem or problems[0])
+    return records, problems, end
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, list[Record], str | None]]:
     """(start, end, records, problem) over a whole file: valid stretches and gaps.
 
     After a failed check, every later gzip header and version line is tried
-    until one starts a valid record.
+    until one starts a valid record.  Gaps inside a gzip member come after its
+    valid records, with the member's start and end.
     """
     candidates = re.compile(GZIP_START.pattern + b"|" + VERSION_LINE.pattern)
     position = 0
     while position < len(data):
         try:
-            records, end = read_one(data, position)
-            yield position, end, records, None
-            position = end
-            continue
+            records, problems, end = read_one(data, position)
         except Damaged as e:
-            problem, gap = str(e), position
-        for place in candidates.finditer(data, gap + 1):
-            try:
-                records, end = read_one(data, place.start())
-            except Damaged:
-                continue
-            yield gap, place.start(), [], problem
-            yield place.start(), end, records, None
-            position = end
-            break
-        else:
-            yield gap, len(data), [], problem
-            position = len(data)
+            records, problems, end = [], [str(e)], None
+        if end is None:
+            end = len(data)
+            for place in candidates.finditer(data, position + 1):
+                try:
+                    read_one(data, place.start())
+                except Damaged:
+                    continue
+                end = place.start()
+                break
+        if records or not problems:
+            yield position, end, records, None
+        for problem in problems:
+            yield position, end, [], problem
+        position = end
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -64,6 +64,27 @@ def test_salvage_of_plain_archives():
     assert parse_record(data)[1] == len(plain[0])
 
 
+def test_salvage_inside_a_member_of_many_records():
+    rng = random.Random(2)
+    plain = [zlib.decompress(record(i, b"payload %d" % i + rng.randbytes(3000)), wbits=31) for i in range(40)]
+    plain[2] = plain[2].replace(b"payload", b"PAYLOAD")
+    packer = zlib.compressobj(wbits=31)
+    member = packer.compress(b"".join(plain)) + packer.flush()
+    last = record(40, b"next member")
+
+    def read(data):
+        found = list(salvage(data))
+        ids = [int(r.headers["warc-record-id"][10:-1]) for _, _, rs, _ in found for r in rs]
+        return ids, [(a, b) for a, b, _, problem in found if problem]
+
+    others = [i for i in range(40) if i != 2]
+    assert read(member + last) == ([*others, 40], [(0, len(member))])
+    wrong_sum = member[:-8] + bytes(4) + member[-4:]
+    assert read(wrong_sum + last) == ([*others, 40], [(0, len(member))] * 2)
+    ids, gaps = read(member[: len(member) // 2])
+    assert ids == others[: len(ids)] and len(ids) >= 17 and gaps
+
+
 def test_no_pages(spark, workspace):
     pages = spark.createDataFrame([], "record_id long, uri string, payload string")
     write_archives(pages, f"{workspace.folder}/none", workspace)
