@@ -1,6 +1,7 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-A pattern finds candidates: long runs of key-like characters with a digit.
+A pattern finds candidates: long runs of key-like characters with a digit, and
+whatever is assigned to a name like "password".
 Most are harmless (card numbers, checksums, identifiers), so a random forest
 judges each by its length, its character transitions, how much of it common
 words cover, the path it was found under and the words around it.  The forest
@@ -22,6 +23,14 @@ CORE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{12,}"
 AROUND = 40
 #: Words that name a secret, in lower case.
 NAMING = "password|passwd|pwd|secret|token|api_?key|auth|credential|private"
+ASSIGNING = rf"(?i:{NAMING})[\"']?\s{{0,4}}[=:]\s{{0,4}}"
+#: A value assigned to such a name: all between quotes, or up to a space without closing punctuation.
+ASSIGNED = (
+    r"(?<=[=:\s\"'])(?=\S)(?:"
+    rf"(?<={ASSIGNING}\")[^\"\r\n]+|(?<={ASSIGNING}')[^'\r\n]+|"
+    rf"(?<={ASSIGNING})[^\s\"'](?:\S*[^\s,;.)\]}}\"'])?)"
+)
+CANDIDATE = f"{ASSIGNED}|{CORE}"
 #: Folder and file names under which keys are usually made up.
 EXAMPLES = "test|example|sample|mock|fixture|doc"
 FEATURES = [
@@ -37,11 +46,11 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the 40 characters around each.  Null and empty texts have none.
     """
     text = F.col(f"`{text_col}`")
-    found = docs.where(text.rlike(CORE)).select(
+    found = docs.where(text.rlike(CANDIDATE)).select(
         F.col(f"`{id_col}`").alias("id"),
         F.col(f"`{path_col}`").cast("string").alias("path"),
-        F.regexp_extract_all(text, F.lit(f"({CORE})"), F.lit(1)).alias("values"),
-        F.split(text, CORE).alias("between"),
+        F.regexp_extract_all(text, F.lit(f"({CANDIDATE})"), F.lit(1)).alias("values"),
+        F.split(text, CANDIDATE).alias("between"),
     )
     found = found.select("id", "path", "between", F.posexplode("values").alias("nth", "value"))
     before, after = F.col("between")[F.col("nth")], F.col("between")[F.col("nth") + 1]
