@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geoweather.llm.tables import Workspace
 
+#: Words of a block; sources of fewer than four such blocks have shorter ones.
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 4096
 PERMUTATION_ROUNDS = 16
@@ -128,10 +129,10 @@ def mix_sources(
     carried = [F.col(f"`{c}`") for c in docs.columns if keep_text or c != text_col]
     numbered, spans, draws = _plan(docs, F.struct(*carried), workspace, id_col, text_col, source_col, weights, share, most, seed)
     times = draws.groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    begin, end = F.col("block") * BLOCK_WORDS, (F.col("block") + 1) * BLOCK_WORDS
+    begin, end = F.col("block") * F.col("block_words"), (F.col("block") + 1) * F.col("block_words")
     words = F.least("end", end) - F.greatest("begin", begin)
-    within = F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), F.floor((F.col("end") - 1) / BLOCK_WORDS))
-    pieces = spans.where("end > begin").select("uid", "source_no", "begin", "end", F.explode(within).alias("block"))
+    within = F.sequence(F.floor(F.col("begin") / F.col("block_words")), F.floor((F.col("end") - 1) / F.col("block_words")))
+    pieces = spans.where("end > begin").select("uid", "source_no", "block_words", "begin", "end", F.explode(within).alias("block"))
     taken = pieces.join(times, ["source_no", "block"]).groupBy("uid").agg(F.sum(words * F.col("times")).alias("taken"))
     return numbered.join(taken, "uid", "left").select(
         "row", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")
@@ -162,13 +163,14 @@ def mixed_blocks(
     places = places.agg(F.collect_list(F.struct("shard", "slot")).alias("places"))
 
     # words put in front stand for the part of the first block that other documents fill
-    ahead = F.pmod("begin", F.lit(BLOCK_WORDS)).cast("int")
+    ahead = F.pmod("begin", "block_words").cast("int")
     text = F.concat(F.repeat(F.lit("x "), ahead), F.regexp_replace("row", f"^[{SPACE}]+", ""))
-    parts = F.regexp_extract_all(text, F.lit(f"((?:[^{SPACE}]++[{SPACE}]*+){{1,{BLOCK_WORDS}}})"), F.lit(1))
+    block = F.concat(F.lit(f"((?:[^{SPACE}]++[{SPACE}]*+){{1,"), F.col("block_words").cast("string"), F.lit("})"))
+    parts = F.regexp_extract_all(text, block, F.lit(1))
     pieces = numbered.select("uid", "row").join(spans.where("end > begin"), "uid")
-    pieces = pieces.select("source_no", "begin", ahead.alias("ahead"), F.posexplode(parts).alias("nth", "part"))
+    pieces = pieces.select("source_no", "block_words", "begin", ahead.alias("ahead"), F.posexplode(parts).alias("nth", "part"))
     part = F.when(F.col("nth") == 0, F.expr("substring(part, 2 * ahead + 1)")).otherwise(F.col("part"))
-    pieces = pieces.select("source_no", (F.floor(F.col("begin") / BLOCK_WORDS) + F.col("nth")).alias("block"), "begin", part.alias("part"))
+    pieces = pieces.select("source_no", (F.floor(F.col("begin") / F.col("block_words")) + F.col("nth")).alias("block"), "begin", part.alias("part"))
     blocks = pieces.groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("begin", "part"))).alias("parts"))
     blocks = blocks.select("source_no", "block", F.array_join(F.col("parts.part"), "\n").alias("text"))
     names = workspace.spark.read.parquet(f"{workspace.folder}/sources").select("source_no", "source")
@@ -195,13 +197,14 @@ def _plan(
     rows = workspace.save(rows, "sizes")
     buckets = max(1, int(rows.count() ** 0.5))
 
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    quota = F.least(F.round(F.col("target") / BLOCK_WORDS), blocks * int(most)).cast("long")
+    block_words = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.ceil(F.col("source_size") / 4))).cast("long")
+    blocks = F.ceil(F.col("source_size") / block_words)
+    quota = F.least(F.round(F.col("target") / block_words), blocks * int(most)).cast("long")
     source_no = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))
-    sources = source_targets(rows, weights, share, most).select("*", source_no.alias("source_no"), blocks.alias("blocks"), quota.alias("quota"))
+    sources = source_targets(rows, weights, share, most).select("*", source_no.alias("source_no"), block_words.alias("block_words"), blocks.alias("blocks"), quota.alias("quota"))
     sources = workspace.save(sources, "sources")
     numbered = rows.join(sources, rows["source"].eqNullSafe(sources["source"]))
-    spans = _spans(numbered.select("uid", "source_no", "size", "place", F.pmod("place", F.lit(buckets)).alias("bucket")))
+    spans = _spans(numbered.select("uid", "source_no", "block_words", "size", "place", F.pmod("place", F.lit(buckets)).alias("bucket")))
 
     draws = draw_blocks(sources.select("source_no", "blocks", "quota"), workspace, seed)
     return numbered, spans, draws
@@ -215,4 +218,4 @@ def _spans(rows: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("source_no", "bucket").orderBy("place", "size", "uid").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("reached", F.sum("size").over(so_far)).join(offsets, ["source_no", "bucket"])
     end = F.col("offset") + F.col("reached")
-    return rows.select("uid", "source_no", (end - F.col("size")).alias("begin"), end.alias("end"))
+    return rows.select("uid", "source_no", "block_words", (end - F.col("size")).alias("begin"), end.alias("end"))

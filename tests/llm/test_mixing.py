@@ -71,6 +71,16 @@ def test_mixed_text_has_the_words_that_are_counted(documents, workspace):
     assert all(sorted(slots) == list(range(len(slots))) for slots in shards.values())
 
 
+def test_tiny_sources_are_taken_too(documents, workspace):
+    sizes = {"a": 5000, "b": 9, "c": 15, "d": 40}
+    docs = documents(["w " * n for n in sizes.values()], list(sizes))
+    rows = {r["row"]["source"]: r for r in mix_sources(docs, workspace).collect()}
+    for source, size in sizes.items():
+        r = rows[source]
+        assert r["taken"] <= 2 * size
+        assert r["taken"] == pytest.approx(r["target"], abs=max(2, size / 4))
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 1000])
 def test_index_permutation(spark, size):
     image = spark.range(size).select(shuffled_index(F.col("id"), F.lit(size).cast("long"), F.lit(5).cast("long")).alias("x"))
