@@ -157,25 +157,43 @@ def mixed_blocks(
     keep the spacing between them; a new document in a block begins on a new
     line.
     """
-    numbered, spans, draws = _plan(docs, F.col(f"`{text_col}`"), workspace, id_col, text_col, source_col, weights, share, most, seed)
+    _, spans, draws = _plan(docs, F.lit(0), workspace, id_col, text_col, source_col, weights, share, most, seed)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "number"), "source_no", "number")
-    places = draws.withColumn("slot", F.row_number().over(in_shard) - 1).groupBy("source_no", "block")
-    places = places.agg(F.collect_list(F.struct("shard", "slot")).alias("places"))
+    slots = draws.select("source_no", "block", "shard", (F.row_number().over(in_shard) - 1).alias("slot"))
 
+    # which parts of each document go where: without any text so far
+    width = F.col("block_words")
+    within = F.posexplode(F.sequence(F.floor(F.col("begin") / width), F.floor((F.col("end") - 1) / width))).alias("nth", "block")
+    parts = spans.where("end > begin").select("uid", "place", "source_no", "block_words", "begin", within)
+    parts = parts.join(slots, ["source_no", "block"]).groupBy("uid", "place", "source_no", "block_words", "begin")
+    parts = workspace.save(parts.agg(F.collect_list(F.struct("nth", "shard", "slot")).alias("taken")), "taken-parts")
+
+    place = _place(id_col, text_col).alias("place")
+    texts = docs.select(place, F.col(f"`{text_col}`").alias("text")).groupBy("place").agg(F.any_value("text").alias("text"))
     # words put in front stand for the part of the first block that other documents fill
     ahead = F.pmod("begin", "block_words").cast("int")
-    text = F.concat(F.repeat(F.lit("x "), ahead), F.regexp_replace("row", f"^[{SPACE}]+", ""))
-    block = F.concat(F.lit(f"((?:[^{SPACE}]++[{SPACE}]*+){{1,"), F.col("block_words").cast("string"), F.lit("})"))
-    parts = F.regexp_extract_all(text, block, F.lit(1))
-    pieces = numbered.select("uid", "row").join(spans.where("end > begin"), "uid")
-    pieces = pieces.select("source_no", "block_words", "begin", ahead.alias("ahead"), F.posexplode(parts).alias("nth", "part"))
-    part = F.when(F.col("nth") == 0, F.expr("substring(part, 2 * ahead + 1)")).otherwise(F.col("part"))
-    pieces = pieces.select("source_no", (F.floor(F.col("begin") / F.col("block_words")) + F.col("nth")).alias("block"), "begin", part.alias("part"))
-    blocks = pieces.groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("begin", "part"))).alias("parts"))
-    blocks = blocks.select("source_no", "block", F.array_join(F.col("parts.part"), "\n").alias("text"))
+    text = F.concat(F.repeat(F.lit("x "), ahead), F.regexp_replace("text", f"^[{SPACE}]+", ""))
+    block = F.concat(F.lit(f"((?:[^{SPACE}]++[{SPACE}]*+){{1,"), width.cast("string"), F.lit("})"))
+
+    def placed(cut: Column) -> Column:
+        def one(t: Column) -> Column:
+            part = F.get(cut, t["nth"])
+            part = F.when(t["nth"] == 0, F.substring(part, 2 * ahead + 1, F.char_length(part))).otherwise(part)
+            return F.struct(t["shard"].alias("shard"), t["slot"].alias("slot"), part.alias("part"))
+
+        return F.transform("taken", one)
+
+    # a transform over one element cuts the text once, not for each of its parts
+    cut = F.transform(F.array(F.regexp_extract_all(text, block, F.lit(1))), placed)[0]
+    pieces = texts.join(parts, "place").select("source_no", "begin", F.inline(cut))
+    blocks = pieces.groupBy("shard", "slot", "source_no").agg(F.sort_array(F.collect_list(F.struct("begin", "part"))).alias("parts"))
     names = workspace.spark.read.parquet(f"{workspace.folder}/sources").select("source_no", "source")
-    taken = blocks.join(places, ["source_no", "block"]).join(names, "source_no")
-    return taken.select(F.explode("places").alias("place"), "source", "text").select("place.shard", "place.slot", "source", "text")
+    return blocks.join(names, "source_no").select("shard", "slot", "source", F.array_join(F.col("parts.part"), "\n").alias("text"))
+
+
+def _place(id_col: str, text_col: str) -> Column:
+    """A hash that puts the documents of a source in random order."""
+    return F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
 
 
 def _plan(
@@ -191,7 +209,7 @@ def _plan(
         row.alias("row"),
         F.col(f"`{source_col}`").alias("source"),
         F.coalesce(F.regexp_count(F.col(f"`{text_col}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("place"),
+        _place(id_col, text_col).alias("place"),
         F.monotonically_increasing_id().alias("uid"),
     )
     rows = workspace.save(rows, "sizes")
@@ -218,4 +236,4 @@ def _spans(rows: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("source_no", "bucket").orderBy("place", "size", "uid").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("reached", F.sum("size").over(so_far)).join(offsets, ["source_no", "bucket"])
     end = F.col("offset") + F.col("reached")
-    return rows.select("uid", "source_no", "block_words", (end - F.col("size")).alias("begin"), end.alias("end"))
+    return rows.select("uid", "place", "source_no", "block_words", (end - F.col("size")).alias("begin"), end.alias("end"))
