@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from geoweather.llm import (
     decontamination,
     exact_dedup,
+    fill_in_middle,
     language_id,
     line_dedup,
     mixing,
+    prefix_trie,
+    quality,
     secrets,
     simhash,
     token_counts,
@@ -138,3 +141,28 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = workspace.save(found, "features")
     forest = secrets.train_forest(found.withColumn("label", secrets.labels_by_format(F.col("value"), F.col("before"))))
     return secrets.judge(found, forest).withColumnRenamed("id", "doc_id")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all conversations, in families that share their openings."""
+    workspace = Workspace.create(spark, "prefix-trie")
+    turns = prefix_trie.ordered_turns(read_table(spark, folder, "conversations"), workspace)
+    return prefix_trie.prefix_trie(prefix_trie.shared_openings(turns, workspace), workspace)
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and whether it can be restored from that."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    made = fill_in_middle.fill_in_middle(docs)
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "row.doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    found = quality.judged(docs, Workspace.create(spark, "quality"))
+    return found.select("row.doc_id", *quality.COUNTS, "removed_words", "base_failed", "kept")
