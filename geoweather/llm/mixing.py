@@ -164,9 +164,14 @@ def mixed_blocks(
     # which parts of each document go where: without any text so far
     width = F.col("block_words")
     within = F.posexplode(F.sequence(F.floor(F.col("begin") / width), F.floor((F.col("end") - 1) / width))).alias("nth", "block")
-    parts = spans.where("end > begin").select("uid", "place", "source_no", "block_words", "begin", within)
+    parts = spans.where("end > begin").select("uid", "place", "source_no", "block_words", "begin", "end", within)
     parts = parts.join(slots, ["source_no", "block"]).groupBy("uid", "place", "source_no", "block_words", "begin")
-    parts = workspace.save(parts.agg(F.collect_list(F.struct("nth", "shard", "slot")).alias("taken")), "taken-parts")
+    # most blocks lie within one document and need no other task to be put together
+    first = F.floor(F.col("begin") / width) + F.col("nth")
+    whole = (F.col("begin") <= first * width) & (F.col("end") >= (first + 1) * width)
+    place_of = F.struct("nth", "shard", "slot")
+    parts = parts.agg(F.collect_list(F.when(whole, place_of)).alias("whole"), F.collect_list(F.when(~whole, place_of)).alias("edges"))
+    parts = workspace.save(parts, "taken-parts")
 
     place = _place(id_col, text_col).alias("place")
     texts = docs.select(place, F.col(f"`{text_col}`").alias("text")).groupBy("place").agg(F.any_value("text").alias("text"))
@@ -175,20 +180,25 @@ def mixed_blocks(
     text = F.concat(F.repeat(F.lit("x "), ahead), F.regexp_replace("text", f"^[{SPACE}]+", ""))
     block = F.concat(F.lit(f"((?:[^{SPACE}]++[{SPACE}]*+){{1,"), width.cast("string"), F.lit("})"))
 
-    def placed(cut: Column) -> Column:
+    def placed(taken: str, cut: Column) -> Column:
         def one(t: Column) -> Column:
             part = F.get(cut, t["nth"])
             part = F.when(t["nth"] == 0, F.substring(part, 2 * ahead + 1, F.char_length(part))).otherwise(part)
             return F.struct(t["shard"].alias("shard"), t["slot"].alias("slot"), part.alias("part"))
 
-        return F.transform("taken", one)
+        return F.transform(taken, one)
 
-    # a transform over one element cuts the text once, not for each of its parts
-    cut = F.transform(F.array(F.regexp_extract_all(text, block, F.lit(1))), placed)[0]
-    pieces = texts.join(parts, "place").select("source_no", "begin", F.inline(cut))
-    blocks = pieces.groupBy("shard", "slot", "source_no").agg(F.sort_array(F.collect_list(F.struct("begin", "part"))).alias("parts"))
+    def pieces(taken: str) -> DataFrame:
+        # a transform over one element cuts the text once, not for each of its parts
+        cut = F.transform(F.array(F.regexp_extract_all(text, block, F.lit(1))), lambda c: placed(taken, c))[0]
+        return found.where(F.size(taken) > 0).select("source_no", "begin", F.inline(cut))
+
+    found = texts.join(parts, "place")
+    joined = pieces("edges").groupBy("shard", "slot", "source_no").agg(F.sort_array(F.collect_list(F.struct("begin", "part"))).alias("parts"))
+    joined = joined.select("source_no", "shard", "slot", F.array_join(F.col("parts.part"), "\n").alias("text"))
+    blocks = pieces("whole").select("source_no", "shard", "slot", F.col("part").alias("text")).unionByName(joined)
     names = workspace.spark.read.parquet(f"{workspace.folder}/sources").select("source_no", "source")
-    return blocks.join(names, "source_no").select("shard", "slot", "source", F.array_join(F.col("parts.part"), "\n").alias("text"))
+    return blocks.join(names, "source_no").select("shard", "slot", "source", "text")
 
 
 def _place(id_col: str, text_col: str) -> Column:
