@@ -6,6 +6,10 @@ The output is Parquet; tables the weather service partitions are written
 that way (the enriched history by year/month/day, hotel-day tables by date,
 the quarantine by topic).  ``spark.checkpoint.dir`` must name a shared
 folder for jobs that keep state.
+
+    python -m geoweather.serve FOLDER --servers HOST:PORT
+
+runs hotel daily weather as a live service: see ``geoweather.serve``.
 """
 
 from __future__ import annotations
@@ -44,6 +48,7 @@ JOBS = {
     "stage_day_topic": (history.stage_day_topic, []),
     "changelog_current_view": (changelog.changelog_current_view, []),
     "changelog_version_history": (changelog.changelog_version_history, []),
+    "changelog_repair": (changelog.changelog_repair, ["action"]),
     "changelog_typed_scan": (changelog.changelog_typed_scan, []),
     "encode_hotel_day_json": (changelog.encode_hotel_day_json, []),
     "output_audit": (changelog.output_audit, []),

@@ -30,6 +30,7 @@ MISSING_REQUIRED = "missing_required"
 # A decimal number as JSON or a quoted string may spell it.
 DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INTEGER_PATTERN = r"^-?[0-9]+\z"
+SEAL = "__seal"
 
 
 def _text_schema(record) -> T.StructType:
@@ -39,12 +40,16 @@ def _text_schema(record) -> T.StructType:
 def _parse(payload: Column, record) -> Column:
     """The payload as text fields; null unless it is one well-formed JSON object.
 
-    Read as the only element of an array, a payload with anything before or
-    after its object fails to parse or gives another number of elements.
+    Read as the first element of an array whose second one is a seal: a payload
+    with anything before or after its object fails to parse, gives another
+    number of elements, or ends the array before the seal.  The seal holds a
+    hash of the payload, so a payload cannot bring its own.
     """
-    only = F.concat(F.lit("["), payload, F.lit("]"))
-    parsed = F.from_json(only, T.ArrayType(_text_schema(record)), {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    seal = F.hex(F.xxhash64(payload))
+    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+    schema = T.ArrayType(_text_schema([*record, (SEAL, "string")]))
+    parsed = F.from_json(sealed, schema, {"allowSingleQuotes": "false"})
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[SEAL] == seal), F.get(parsed, F.lit(0)))
 
 
 def _typed(raw: Column, kind: str) -> tuple[Column, Column]:

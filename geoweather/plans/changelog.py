@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoweather.functions.json_codec import encode
 from geoweather.functions.keys import wire_key
@@ -13,13 +14,13 @@ from geoweather.operators import changelog as cl
 from geoweather.operators.joins import cross_with_calendar
 from geoweather.plans.hotel_weather import hotel_daily_weather
 from geoweather.plans.tables import Tables
-from geoweather.schemas import HOTEL_DAY_FIELDS
+from geoweather.schemas import HOTEL_DAY_FIELDS, HOTEL_DAY_RECORD, MESSAGE_ID, struct_of
 from geoweather.session import work_dir
 from geoweather.sources.keyed_table import DELETED, KeyedTable
 from geoweather.sources.topics import distinct_messages
 
 # Arrival time splitting the changelog into an existing table and a later batch.
-MERGE_CUTOFF = dt.datetime(2023, 11, 15, tzinfo=dt.timezone.utc)
+MERGE_CUTOFF = dt.datetime(2023, 11, 6, tzinfo=dt.timezone.utc)
 
 
 def changelog_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def changelog_key_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def output_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row reconciling changelog records and keys with hotels x days."""
     t = Tables(spark, tables_dir)
-    msgs = distinct_messages(t.topic("daily_changelog"))
+    msgs = distinct_messages(t.topic("daily_changelog").select(*MESSAGE_ID, "msg_key"))
     counts = msgs.agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("msg_key").alias("distinct_keys"),
@@ -92,22 +93,50 @@ def output_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_output_key_count(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact message count and a HyperLogLog++ estimate of distinct keys."""
-    msgs = distinct_messages(Tables(spark, tables_dir).topic("daily_changelog"))
+    msgs = distinct_messages(Tables(spark, tables_dir).topic("daily_changelog").select(*MESSAGE_ID, "msg_key"))
     return msgs.agg(
         F.count(F.lit(1)).alias("exact_records"),
         F.approx_count_distinct("msg_key", rsd).alias("approx_keys"),
     ).select("exact_records", "approx_keys", (F.col("exact_records") - F.col("approx_keys")).alias("approx_surplus"))
 
 
-def _differs(a: str, b: str) -> F.Column:
-    x, y = F.col(a), F.col(b)
-    one_null = x.isNull() != y.isNull()
-    far = (
-        x.isNotNull()
-        & y.isNotNull()
-        & (F.abs(x - y) > F.lit(1e-9) * F.greatest(F.abs(x), F.abs(y)))
-    )
-    return one_null | far
+def _differs(a: F.Column, b: F.Column, least: float = 0.0) -> F.Column:
+    """Whether two numbers are more than 1e-9 of the larger (at least ``least``) apart, or one is null."""
+    far = F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b), F.lit(least))
+    return (a.isNull() != b.isNull()) | F.coalesce(far, F.lit(False))
+
+
+def differing(a: str, b: str, fields: list[str], least: float = 0.0) -> F.Column:
+    """Whether the structs ``a`` and ``b`` differ in any hotel-day field; null equals only null."""
+    kinds = dict(HOTEL_DAY_RECORD)
+    found = F.lit(False)
+    for name in fields:
+        x, y = F.col(a)[name], F.col(b)[name]
+        found = found | (_differs(x, y, least) if kinds[name] == "double" else ~x.eqNullSafe(y))
+    return found
+
+
+def repair_messages(wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """``msg_key, action, avg_tmpr_f, avg_tmpr_c, payload`` that turn ``present`` into ``wanted``.
+
+    ``wanted`` has the hotel-day fields, ``present`` also their ``msg_key``.
+    Rows that are missing or differ get an upsert, keys that are not wanted a
+    deletion.  With these messages applied, there is nothing left to repair.
+    """
+    new = wanted.select(wire_key("Id", "wthr_date").alias("msg_key"), F.struct(*HOTEL_DAY_FIELDS).alias("new"), encode(HOTEL_DAY_FIELDS).alias("payload"))
+    both = new.join(present.select("msg_key", F.struct(*HOTEL_DAY_FIELDS).alias("old")), "msg_key", "full_outer")
+    missing = F.col("new").isNotNull() & F.col("old").isNull()
+    action = F.when(F.col("new").isNull(), "delete").when(missing | differing("old", "new", HOTEL_DAY_FIELDS), "upsert")
+    both = both.withColumn("action", action).where("action IS NOT NULL")
+    return both.select("msg_key", "action", "new.avg_tmpr_f", "new.avg_tmpr_c", "payload")
+
+
+def changelog_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the messages that correct the output changelog to a folder; returns them."""
+    found = repair_messages(hotel_daily_weather(spark, tables_dir), changelog_current_view(spark, tables_dir))
+    path = work_dir(spark, "changelog-repair")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def changelog_batch_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +160,8 @@ def changelog_batch_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("in_log").isNull(), F.lit("only_batch"))
         .when(F.col("in_batch").isNull(), F.lit("only_changelog"))
         .when(
-            _differs("batch_avg_tmpr_c", "changelog_avg_tmpr_c") | _differs("batch_avg_tmpr_f", "changelog_avg_tmpr_f"),
+            _differs(F.col("batch_avg_tmpr_c"), F.col("changelog_avg_tmpr_c"))
+            | _differs(F.col("batch_avg_tmpr_f"), F.col("changelog_avg_tmpr_f")),
             F.lit("value_differs"),
         )
     )
@@ -167,6 +197,13 @@ def changelog_view_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, key=["msg_key"], order=["msg_offset", "topic_part"], partition=key_date)
 
 
+def empty_view(spark: SparkSession) -> DataFrame:
+    """No rows, with the columns of a current-view table."""
+    order = [("msg_key", "string"), ("msg_offset", "bigint"), ("topic_part", "int")]
+    deleted = T.StructField(DELETED, T.BooleanType())
+    return spark.createDataFrame([], T.StructType([*struct_of(order), deleted, *struct_of(HOTEL_DAY_RECORD)]))
+
+
 def merge_changelog(table: KeyedTable, messages: DataFrame, batch_id) -> None:
     """Upsert changelog messages into a current-view table, applying deletes."""
     table.merge(_versions(cl.latest_messages(messages)), batch_id)

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoweather.sources.folders import exists
+
 BUCKET = "bucket"
 DELETED = "deleted"
 
@@ -75,9 +77,7 @@ class KeyedTable:
         """Create the table unless it exists (a restarted job keeps its table)."""
         out = self._bucketed(self._latest(rows))
         self.schema = out.schema
-        try:
-            self.spark.read.schema(self.schema).parquet(self.data_path).limit(1).collect()
-        except Exception:
+        if not exists(self.spark, f"{self.data_path}/_SUCCESS"):
             out.write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
 
     def _read_data(self) -> DataFrame:
@@ -109,7 +109,8 @@ class KeyedTable:
             folders = [f"{self.data_path}/{BUCKET}={t}" for t in present]
             current = self.spark.read.schema(self.schema).option("basePath", self.data_path).parquet(*folders)
             rows = current.unionByName(rows)
-        self._latest(rows).select(*columns).write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
+        # one or a few files for each partition, also where one partition is much larger than the others
+        self._latest(rows).select(*columns).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
         self._existing = self.existing() | set(touched)
         staged.unpersist()
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweather.functions.json_codec import encode
-from geoweather.schemas import MESSAGE_ID, TOPIC_SCHEMA
+from geoweather.schemas import TOPIC_SCHEMA
+from geoweather.sources.folders import is_folder
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -41,18 +42,12 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     clean = path.rstrip("/")
-    if clean.endswith(".parquet") and not _is_folder(spark, clean):
+    if clean.endswith(".parquet") and not is_folder(spark, clean):
         folder, _, name = clean.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(clean)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a folder, on whatever file system it names."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
-
-
 def publish(
     df: DataFrame,
     payload_columns: list[str],
@@ -84,19 +79,41 @@ def write_messages(messages: DataFrame, path: str, mode: str = "overwrite") -> N
     messages.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("topic_part").parquet(path)
 
 
-def to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Publish messages to a Kafka topic (needs the spark-sql-kafka package).
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records as Spark's Kafka source gives them, in the columns of a topic."""
+    return records.select(
+        F.col("partition").cast("int").alias("topic_part"),
+        F.col("offset").cast("bigint").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("arrival_ts"),
+    )
+
+
+def for_kafka(messages: DataFrame) -> DataFrame:
+    """Outgoing messages in the columns that Spark's Kafka sink reads.
 
-    Rows with a null ``topic_part`` let the producer choose the partition.
+    Without ``topic_part``, or where it is null, the producer chooses the partition.
     """
-    out = messages.select(
-        F.col("msg_key").alias("key"),
-        F.col("payload").alias("value"),
-        F.col("topic_part").alias("partition"),
-    )
-    (
-        out.write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .save()
-    )
+    part = F.col("topic_part") if "topic_part" in messages.columns else F.lit(None)
+    return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"), part.cast("int").alias("partition"))
+
+
+def kafka_options(servers: str, topic: str, most_per_batch: int | None = None) -> dict[str, str]:
+    """Options to read a topic from its earliest message.
+
+    The start applies to a new checkpoint only; a restarted query goes on at
+    the offsets that its checkpoint holds.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    return options | ({"maxOffsetsPerTrigger": str(most_per_batch)} if most_per_batch else {})
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str, most_per_batch: int | None = None) -> DataFrame:
+    """A live Kafka topic as a stream (needs the spark-sql-kafka package)."""
+    return from_kafka(spark.readStream.format("kafka").options(**kafka_options(servers, topic, most_per_batch)).load())
+
+
+def to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish messages to a Kafka topic (needs the spark-sql-kafka package)."""
+    for_kafka(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()

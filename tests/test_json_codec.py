@@ -66,6 +66,7 @@ def test_anything_but_one_object_is_malformed(spark):
     from geoweather.functions.json_codec import decode, read_fields
 
     bad = ["{'lat':1.5}", '{"lat":1}{"lng":2}', '{"lat":1} x}', '{"lat":1},{"lat":2}', '{"lat":"a\tb"}', '{"lat":1', "[]", "", "1"]
+    bad += ['{"lat":1}]', '{"lat":1}],[', '{"lat":1}] x', '{"lat":1}],[{}', '{"lat":1},{"__seal":"1"}]', '{"lat":1}}', '{"lat":1},"x":{}']
     good = ['{"lat":1.5}', ' {"lat":"2"} ', "{}", '{"lat":null}']
     rows = spark.createDataFrame([(p,) for p in bad + good], "payload string")
     record = [("lat", "double")]
