@@ -30,9 +30,9 @@ def arguments(argv: list[str] | None = None) -> argparse.Namespace:
     source.add_argument("--servers", help="Kafka servers")
     source.add_argument("--captures", help="folder of captured topics, to which files may be added")
     parser.add_argument("--hotels", default="hotels")
-    parser.add_argument("--days", default="daysUnique")
+    parser.add_argument("--days", default="days")
     parser.add_argument("--weather", default="weather")
-    parser.add_argument("--output", default="hotelDailyData", help="topic for changed hotel-days")
+    parser.add_argument("--output", default="hotel-days", help="topic for changed hotel-days")
     parser.add_argument("--commit-seconds", type=float, default=COMMIT_SECONDS)
     parser.add_argument("--every-seconds", type=float, default=10, help="how often to look for messages")
     return parser.parse_args(argv)
