@@ -1,33 +1,21 @@
 """Hotel daily weather kept current one history partition at a time.
 
-The table holds every hotel-day, partitioned by ``wthr_date``.  Next to its
-attributes each row keeps ``parts``: a map from a history partition
-(``yyyy/mm/dd``) to the counts and sums that partition contributed.  Applying
-a partition:
-
-1. computes its contributions per ``(Id, wthr_date)`` (pre-aggregated per
-   cell and day, then joined to the hotel cells);
-2. reads only the table partitions of the dates it touches;
-3. sets its own map entry on those rows (replacing any earlier entry of the
-   same partition, so applying it again changes nothing);
-4. rewrites those date partitions in one job with a dynamic partition
-   overwrite (Spark stages the files and swaps the partitions in at commit).
-
-Partitions are recorded as applied after their whole merges have committed.  A
-re-run reads only partitions without a record; one that was stopped half way
-is applied again, which sets the same entries.
-
-Means are read from the sum of all entries, so they are exact over non-null
+The table holds every hotel-day once, and beside it what each history partition
+adds to them: counts and sums per ``(Id, wthr_date)``, in a folder of the
+partition's own.  Applying a partition writes that folder and no other file;
+applying it again replaces it, which changes nothing.  Means are taken over the
+sums of all partitions when the table is read, so they are exact over non-null
 values whatever the order of partitions.
+
+Partitions are recorded as applied after their folders are complete.  A re-run
+reads only partitions without a record; one that was stopped half way is
+applied again.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from geoweather.operators import hotel_days as hd
 from geoweather.operators.hotels import hotel_cells, hotel_dimension
@@ -37,25 +25,29 @@ from geoweather.plans.tables import Tables
 from geoweather.schemas import DAY_FIELDS, HOTEL_ATTRS
 from geoweather.session import work_dir
 
+
 def part_key() -> F.Column:
     """History partition of a row as text: yyyy/mm/dd."""
     return F.concat_ws("/", "year", "month", "day")
 
+
 #: Partitions merged between two records; a stopped run applies at most so many again.
 RECORD_EVERY = 20
-_STATS_TYPE = "struct<readings:bigint,n_c:bigint,sum_c:double,n_f:bigint,sum_f:double>"
+CONTRIBUTION = "Id bigint, wthr_date string, readings bigint, n_c bigint, sum_c double, n_f bigint, sum_f double"
 
 
 class HotelDayTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = None
-        self.columns: list[str] = []
 
     @property
     def data(self) -> str:
-        return f"{self.path}/data"
+        return f"{self.path}/hotel_days"
+
+    @property
+    def added(self) -> str:
+        return f"{self.path}/added"
 
     @property
     def records(self) -> str:
@@ -64,91 +56,37 @@ class HotelDayTable:
     def create(self, hotels: DataFrame, days: DataFrame) -> None:
         """All hotel-days with no contributions yet."""
         dims = hotel_dimension(hotels).select("Id", *HOTEL_ATTRS)
-        rows = cross_with_calendar(dims, days.select(*DAY_FIELDS)).select(
-            "Id", *HOTEL_ATTRS, *DAY_FIELDS, F.create_map().cast(f"map<string,{_STATS_TYPE}>").alias("parts")
-        )
-        rows.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
-        no_parts = self.spark.createDataFrame([], "part string")
-        no_parts.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.records)
-        self._load_schema()
-
-    def _load_schema(self) -> None:
-        """The stored schema, with dates as the text they are (Spark guesses types of partition values)."""
-        if self.schema is None:
-            stored = self.spark.read.parquet(self.data).schema
-            self.schema = StructType([StructField(f.name, StringType()) if f.name == "wthr_date" else f for f in stored])
-            self.columns = self.schema.fieldNames()
+        cross_with_calendar(dims, days.select(*DAY_FIELDS)).write.parquet(self.data)
+        self._write(self.spark.createDataFrame([], CONTRIBUTION), "none")
+        self.spark.createDataFrame([], "part string").write.parquet(self.records)
 
     def applied(self) -> set[str]:
         """History partitions whose merge is complete."""
         return {r[0] for r in self.spark.read.schema("part string").parquet(self.records).collect()}
 
-    def apply(self, part: str, contributions: DataFrame, dates: list[str] | None = None) -> None:
+    def apply(self, part: str, contributions: DataFrame) -> None:
         """Merge a history partition and record it as applied."""
-        self.merge(part, contributions, dates)
+        self.merge(part, contributions)
         self.record([part])
 
     def record(self, parts: list[str]) -> None:
         """Note that the merges of these history partitions are complete."""
         self.spark.createDataFrame([(p,) for p in parts], "part string").coalesce(1).write.mode("append").parquet(self.records)
 
-    def merge(self, part: str, contributions: DataFrame, dates: list[str] | None = None) -> None:
-        """Set partition ``part``'s entry from ``(Id, wthr_date, STATS)`` rows.
-
-        ``dates`` lists the table partitions the rows touch (computed when not
-        given).
-        """
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        if dates is None:
-            dates = [r[0] for r in contributions.select("wthr_date").distinct().collect()]
-        if dates:
-            # Read exactly the touched date folders.  A dynamic partition
-            # overwrite writes to a staging area and swaps partitions in only
-            # at job commit, after every task has read its input, so the
-            # folders can be rewritten by the same job.
-            self._load_schema()
-            plain = all(re.fullmatch(r"[0-9A-Za-z_.-]{1,64}", d or "") for d in dates)
-            if plain:
-                folders = [f"{self.data}/wthr_date={d}" for d in dates]
-                current = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*folders)
-            else:
-                # Folder names of such dates are escaped: read through the
-                # table and rewrite from a staged copy instead.
-                current = self.spark.read.schema(self.schema).parquet(self.data).where(F.col("wthr_date").isin(dates))
-            entry = contributions.select("Id", "wthr_date", F.struct(*STATS).cast(_STATS_TYPE).alias("__e"))
-            merged = current.join(entry, on=["Id", "wthr_date"], how="left")
-            without = F.map_filter("parts", lambda k, v: k != F.lit(part))
-            parts = F.when(
-                F.col("__e").isNotNull(), F.map_concat(without, F.create_map(F.lit(part), F.col("__e")))
-            ).otherwise(F.col("parts"))
-            out = merged.withColumn("parts", parts).drop("__e").select(*self.columns)
-            if plain:
-                out.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
-            else:
-                staging = f"{self.path}/_staging/{part.replace('/', '-')}"
-                out.write.mode("overwrite").partitionBy("wthr_date").parquet(staging)
-                staged = self.spark.read.schema(self.schema).parquet(staging)
-                staged.write.mode("overwrite").partitionBy("wthr_date").parquet(self.data)
+    def merge(self, part: str, contributions: DataFrame) -> None:
+        """Set what partition ``part`` adds, from ``(Id, wthr_date, STATS)`` rows."""
+        self._write(contributions.select("Id", "wthr_date", *STATS), part.replace("/", "-"))
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.added}/part={name}")
 
     def read(self) -> DataFrame:
         """The hotel daily weather rows with means over all contributions."""
-        self._load_schema()
-        df = self.spark.read.schema(self.schema).parquet(self.data)
-        vals = F.map_values("parts")
-
-        def total(field: str) -> F.Column:
-            return F.aggregate(vals, F.lit(0).cast("double"), lambda acc, v: acc + F.coalesce(v[field], F.lit(0)))
-
-        def count(field: str) -> F.Column:
-            return F.aggregate(vals, F.lit(0).cast("bigint"), lambda acc, v: acc + F.coalesce(v[field], F.lit(0)))
-
-        return df.select(
-            "Id",
-            *HOTEL_ATTRS,
-            mean_of(total("sum_f"), count("n_f")).alias("avg_tmpr_f"),
-            mean_of(total("sum_c"), count("n_c")).alias("avg_tmpr_c"),
-            *DAY_FIELDS,
-        )
+        added = self.spark.read.schema(CONTRIBUTION).parquet(self.added)
+        sums = added.groupBy("Id", "wthr_date").agg(*[F.sum(s).alias(s) for s in STATS])
+        rows = self.spark.read.parquet(self.data).join(sums, ["Id", "wthr_date"], "left")
+        means = [mean_of("sum_f", "n_f").alias("avg_tmpr_f"), mean_of("sum_c", "n_c").alias("avg_tmpr_c")]
+        return rows.select("Id", *HOTEL_ATTRS, *means, *DAY_FIELDS)
 
 
 def partition_contributions(hotels: DataFrame, days: DataFrame, history: DataFrame) -> DataFrame:
@@ -183,15 +121,11 @@ def apply_history(table: HotelDayTable, hotels: DataFrame, days: DataFrame, hist
     if not parts:
         return
     contributions = partition_contributions(hotels, days, history.where(part_key().isin(parts))).cache()
-    # Dates each partition touches: at most a few per partition.
-    touched: dict[str, list[str]] = {}
-    for row in contributions.select("part", "wthr_date").distinct().collect():
-        touched.setdefault(row[0], []).append(row[1])
     for start in range(0, len(parts), RECORD_EVERY):
         merged = parts[start : start + RECORD_EVERY]
         for part in merged:
             rows = contributions.where(F.col("part") == F.lit(part)).drop("part")
-            table.merge(part, rows, dates=touched.get(part, []))
+            table.merge(part, rows)
         table.record(merged)
     contributions.unpersist()
 
