@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from geoweather.llm.sampling import labelled_sample
 
-LETTERS = regex.compile(r"\p{L}+")
+#: Scripts without spaces between words; their texts are labelled in pieces of a few letters.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+LETTERS = regex.compile(rf"[\p{{L}}&&[{UNSPACED}]]{{1,4}}|\p{{L}}{{1,40}}", regex.V1)
 UNDETERMINED = "und"
 #: Words labelled in one run of forward-backward; longer texts are cut into such runs.
 RUN = 256
@@ -31,7 +33,7 @@ REMEMBERED = 1_000_000
 
 def word_features(word: str) -> list[str]:
     """Prefixes, suffixes, inner n-grams and the word itself as a lexicon entry."""
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     grams = [marked[i : i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
     return [*grams, marked[:4], marked[-4:], "=" + word]
 
@@ -186,7 +188,8 @@ def train_labeller(
 def detect_language(docs: DataFrame, labeller: WordLabeller | None, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the language's share of the words.
 
-    Every word of the text is labelled.  A null text and one without a letter
+    Every word of the text is labelled, those of over 40 letters and those of
+    scripts without spaces in pieces.  A null text and one without a letter
     get ``und`` and 0, as does every text when nothing could be learned.  The
     input's columns come back as the struct ``row``.
     """
