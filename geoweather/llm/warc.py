@@ -227,7 +227,9 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, list[Record], str | None]]:
     """(start, end, records, problem) over a whole file: valid stretches and gaps.
 
     After a failed check, every later gzip header and version line is tried
-    until one starts a valid record.  Gaps inside a gzip member come after its
+    until one starts a valid record.  A damaged member that was stored without
+    compression shows its version lines in the file too; records that were
+    read from it already are passed over.  Gaps inside a gzip member come after its
     valid records, with the member's start and end.
     """
     candidates = re.compile(GZIP_START.pattern + b"|" + VERSION_LINE.pattern)
@@ -239,13 +241,15 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, list[Record], str | None]]:
             records, problems, end = [], [str(e)], None
         if end is None:
             end = len(data)
+            seen = {r.headers["warc-record-id"] for r in records}
             for place in candidates.finditer(data, position + 1):
                 try:
-                    read_one(data, place.start())
+                    found, _, _ = read_one(data, place.start())
                 except Damaged:
                     continue
-                end = place.start()
-                break
+                if data.startswith(GZIP_MAGIC, place.start()) or found[0].headers["warc-record-id"] not in seen:
+                    end = place.start()
+                    break
         if records or not problems:
             yield position, end, records, None
         for problem in problems:

@@ -85,6 +85,18 @@ def test_salvage_inside_a_member_of_many_records():
     assert ids == others[: len(ids)] and len(ids) >= 17 and gaps
 
 
+def test_damaged_member_without_compression_gives_each_record_once():
+    plain = [zlib.decompress(record(i, b"payload %d" % i), wbits=31) for i in range(4)]
+    packer = zlib.compressobj(level=0, wbits=31)
+    member = packer.compress(b"".join(plain)) + packer.flush()
+    wrong_sum = member[:-8] + bytes(4) + member[-4:]
+    changed = member.replace(b"payload 1", b"PAYLOAD 1")
+    for damaged, ids in ((wrong_sum, [0, 1, 2, 3, 4]), (changed, [0, 2, 3, 4])):
+        for last in (record(4, b"next member"), zlib.decompress(record(4, b"next record"), wbits=31)):
+            found = list(salvage(damaged + last))
+            assert [r.headers["warc-record-id"] for _, _, rs, _ in found for r in rs] == [f"<urn:page:{i}>" for i in ids]
+
+
 def test_no_pages(spark, workspace):
     pages = spark.createDataFrame([], "record_id long, uri string, payload string")
     write_archives(pages, f"{workspace.folder}/none", workspace)
