@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from geoweather.llm.tables import Workspace
 
-CORE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{12,}"
+CORE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}"
 AROUND = 40
 #: Words that name a secret, in lower case.
 NAMING = "password|passwd|pwd|secret|token|api_?key|auth|credential|private"
+#: Words that name a checksum or an identifier, in lower case.
+IDENTIFYING = "commit|revision|sha-?(1|256|512)|md5|checksum|digest|etag|uuid|guid|request.?id|trace.?id"
+UUID = "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
 ASSIGNING = rf"(?i:{NAMING})[\"']?\s{{0,4}}[=:]\s{{0,4}}"
 #: A value assigned to such a name: all between quotes, or up to a space without closing punctuation.
 ASSIGNED = (
@@ -35,7 +38,7 @@ CANDIDATE = f"{ASSIGNED}|{CORE}"
 EXAMPLES = "test|example|sample|mock|fixture|doc"
 FEATURES = [
     "length", "transitions", "digit_share", "upper_share", "distinct_share", "hexadecimal",
-    "word_share", "example_path", "slashes", "named_before", "assigned", "quoted", "numbers_near",
+    "word_share", "example_path", "slashes", "uuid", "named_before", "identified_before", "assigned", "quoted", "numbers_near",
 ]
 
 
@@ -89,7 +92,9 @@ def with_features(found: DataFrame, dictionary: DataFrame, workspace: Workspace)
         "word_share": F.coalesce("covered", F.lit(0)) / size,
         "example_path": flag(F.lower("path").rlike(EXAMPLES)),
         "slashes": F.regexp_count(value, F.lit("/")).cast("double"),
+        "uuid": flag(value.rlike(UUID)),
         "named_before": flag(before.rlike(NAMING)),
+        "identified_before": flag(before.rlike(rf"\b({IDENTIFYING})\b")),
         "assigned": flag(before.rlike(r"[=:]\s*[\"']?$")),
         "quoted": flag(before.rlike("[\"']$")),
         "numbers_near": F.regexp_count(F.concat("before", F.lit(" "), "after"), F.lit("[0-9]+")).cast("double"),
@@ -101,12 +106,14 @@ def labels_by_format(value: Column, before: Column) -> Column:
     """1 or 0 for findings whose format settles the matter, else null.
 
     Keys with an issuer's prefix and values assigned to a named secret are
-    secrets; plain numbers and values made of one repeated character are not.
+    secrets; plain numbers and values made of one repeated character are not,
+    nor are UUIDs and values that directly follow a word like "commit" or "etag".
     """
     issued = value.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$")
     assigned = F.lower(before).rlike(rf"({NAMING})\s*[=:]\s*[\"']?$") & value.rlike("[0-9].*[0-9]") & value.rlike("[A-Za-z]")
     harmless = value.rlike(r"^[0-9/_+-]+$|^(.)\1+$")
-    return F.when(harmless, 0).when(issued | assigned, 1)
+    identified = value.rlike(UUID) | F.lower(before).rlike(rf"\b({IDENTIFYING})[\"']?[\s=:]{{1,4}}[\"']?$")
+    return F.when(harmless, 0).when(issued | assigned, 1).when(identified, 0)
 
 
 def train_forest(labelled: DataFrame, label_col: str = "label", max_rows: int = 20_000, seed: int = 3) -> PipelineModel | None:
