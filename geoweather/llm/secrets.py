@@ -49,11 +49,14 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the 40 characters around each.  Null and empty texts have none.
     """
     text = F.col(f"`{text_col}`")
-    found = docs.where(text.rlike(CANDIDATE)).select(
+    # looking back for a name at every word is slow, and most texts assign nothing to such a name
+    assigning = text.rlike(ASSIGNING)
+    found = docs.where(text.rlike(CORE) | assigning).select(
         F.col(f"`{id_col}`").alias("id"),
         F.col(f"`{path_col}`").cast("string").alias("path"),
-        F.regexp_extract_all(text, F.lit(f"({CANDIDATE})"), F.lit(1)).alias("values"),
-        F.split(text, CANDIDATE).alias("between"),
+        F.when(assigning, F.regexp_extract_all(text, F.lit(f"({CANDIDATE})"), F.lit(1)))
+        .otherwise(F.regexp_extract_all(text, F.lit(f"({CORE})"), F.lit(1))).alias("values"),
+        F.when(assigning, F.split(text, CANDIDATE)).otherwise(F.split(text, CORE)).alias("between"),
     )
     found = found.select("id", "path", "between", F.posexplode("values").alias("nth", "value"))
     before, after = F.col("between")[F.col("nth")], F.col("between")[F.col("nth") + 1]
