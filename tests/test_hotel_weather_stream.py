@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from geoweather.schemas import TOPIC_SCHEMA
+from geoweather.session import checkpoint_root
 from geoweather.sources import topics
 from geoweather.streaming import jobs
 from geoweather.streaming.hotel_weather import HotelWeatherStream
@@ -223,6 +225,18 @@ def test_an_empty_row_is_taken_back_when_an_earlier_reading_is_delivered_late(sp
     assert rows() == [(True, 3.0), (True, 5.0)]
 
 
+def test_enriched_hotel_days_are_not_stored(spark, live, tmp_path):
+    """Forty hotels and fifty readings of one cell and date: only messages and empty rows are kept."""
+    live.deliver("day", [day("2019-07-20")])
+    live.deliver("hotel", [hotel(i, HERE) for i in range(40)])
+    live.deliver("weather", [reading(HERE, "2019-07-20", float(i)) for i in range(50)], days=1)
+    before = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("eager-enrich-*"))
+    rows = jobs.stream_eager_enrich(spark, live.folder)
+    (folder,) = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("eager-enrich-*")) - before
+    assert rows.count() == 40 * 50 + 40 and rows.where("weather_offset IS NULL").count() == 40
+    assert spark.read.parquet(str(folder / "result")).count() == 40
+
+
 def test_kafka_records_and_messages(spark):
     """Only the columns and options: there is no Kafka to read from here."""
     records = spark.createDataFrame([(None, bytearray(b"{}"), "t", 3, 7, T0)], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
