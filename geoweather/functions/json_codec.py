@@ -37,18 +37,25 @@ def _text_schema(record) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType(), True) for name, _ in record])
 
 
+def _seal(payload: Column) -> Column:
+    return F.hex(F.xxhash64(payload))
+
+
 def _parse(payload: Column, record) -> Column:
-    """The payload as text fields; null unless it is one well-formed JSON object.
+    """The payload as text fields, in an array that ``_opened`` checks.
 
     Read as the first element of an array whose second one is a seal: a payload
     with anything before or after its object fails to parse, gives another
     number of elements, or ends the array before the seal.  The seal holds a
     hash of the payload, so a payload cannot bring its own.
     """
-    seal = F.hex(F.xxhash64(payload))
-    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{SEAL}":"'), _seal(payload), F.lit('"}]'))
     schema = T.ArrayType(_text_schema([*record, (SEAL, "string")]))
-    parsed = F.from_json(sealed, schema, {"allowSingleQuotes": "false"})
+    return F.from_json(sealed, schema, {"allowSingleQuotes": "false"})
+
+
+def _opened(parsed: Column, seal: Column) -> Column:
+    """The text fields of a parsed payload; null unless it is one well-formed JSON object."""
     return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[SEAL] == seal), F.get(parsed, F.lit(0)))
 
 
@@ -85,7 +92,9 @@ def decode(
     # The parse sits inside a one-row generator: filters on the decoded
     # fields (such as "accepted") cannot be pushed below a Generate, so the
     # payload is parsed once per row, in whatever tasks hold the rows,
-    # instead of once per filtered field in the scan.
+    # instead of once per filtered field in the scan.  A generator works out
+    # its input again for each mention, so the checks of the parsed payload
+    # come in a second one.
     staged = df.select(
         *keep,
         F.inline(
@@ -93,11 +102,14 @@ def decode(
                 F.struct(
                     F.col(payload).alias("__payload"),
                     F.json_object_keys(payload).alias("__keys"),
-                    _parse(F.col(payload), record).alias("__raw"),
+                    _parse(F.col(payload), record).alias("__parsed"),
+                    _seal(F.col(payload)).alias("__seal"),
                 )
             )
         ),
     )
+    opened = F.struct(_opened(F.col("__parsed"), F.col("__seal")).alias("__raw"))
+    staged = staged.select(*keep, "__payload", "__keys", F.inline(F.array(opened)))
     typed, bad_flags = [], []
     for name, kind in record:
         value, bad = _typed(F.col("__raw").getField(name), kind)
@@ -148,7 +160,7 @@ def read_fields(payload: Column | str, record: list[tuple[str, str]]) -> Column:
     payload is not a JSON object.
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    raw = _parse(payload, record)
+    raw = _opened(_parse(payload, record), _seal(payload))
     fields = []
     for name, kind in record:
         value, _ = _typed(raw.getField(name), kind)

@@ -74,3 +74,9 @@ def test_anything_but_one_object_is_malformed(spark):
     assert reasons == dict.fromkeys(bad, "malformed") | dict.fromkeys(good)
     read = {r[0]: r[1] for r in rows.select("payload", read_fields("payload", record)).collect()}
     assert [p for p in bad + good if read[p] is not None] == good
+
+
+def test_payloads_are_parsed_once(spark, capsys):
+    topic = spark.createDataFrame([('{"Id":1}',)], "payload string")
+    json_codec.decode(topic, [("Id", "bigint")]).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
