@@ -11,6 +11,7 @@ from geoweather.operators.weather import cell_day_stats as per_cell_day
 from geoweather.operators.weather import mean_of, quarantine_reason, with_cell
 from geoweather.plans.tables import Tables
 from geoweather.schemas import HISTORY_FIELDS
+from geoweather.session import bound_partitions
 from geoweather.sources.topics import publish
 
 
@@ -48,12 +49,18 @@ def weather_route_balance(spark: SparkSession, tables_dir: str, partitions: int
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows stored more than once, with their number of copies."""
-    h = Tables(spark, tables_dir).history()
-    return (
-        h.groupBy(*HISTORY_FIELDS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    bound_partitions(spark)
+    return repeated_rows(Tables(spark, tables_dir).history())
+
+
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """The rows that occur more than once, each with its number of ``copies``.
+
+    Equal rows are sorted together before they are counted: nearly all rows
+    differ, and grouping would first hold those of each input split in memory.
+    """
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*rows.columns))
+    return rows.withColumn("copies", copies).where(F.col("copies") > 1).distinct()
 
 
 def weather_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 
+from geoweather.plans.history import repeated_rows
 from geoweather.streaming.messages import each_once
 
 T0 = dt.datetime(2023, 11, 1)
@@ -19,3 +20,10 @@ def test_copies_of_messages_are_found_without_collecting_messages(spark):
     once = each_once(spark.createDataFrame([*sent, *sent[:4], ("day", *sent[0][1:])], row))
     assert sorted(tuple(r) for r in once.select("topic", "topic_part", "msg_offset").collect()) == sorted([("day", 0, 5), *[(s[0], *s[3:5]) for s in sent]])
     assert "HashAggregate" not in plan_of(once)
+
+
+def test_repeated_rows_are_counted_after_they_are_brought_together(spark):
+    rows = spark.createDataFrame([(1.0, "a"), (1.0, "a"), (None, "b"), (None, "b"), (None, "b"), (2.0, None)], "x double, y string")
+    found = repeated_rows(rows)
+    assert {tuple(r) for r in found.collect()} == {(1.0, "a", 2), (None, "b", 3)}
+    assert "HashAggregate" not in plan_of(found).partition("Window")[2].partition("== Initial Plan ==")[0]
