@@ -92,10 +92,16 @@ class KeyedTable:
             self._existing = {r[0] for r in self._read_data().select(BUCKET).distinct().collect()}
         return self._existing
 
-    def merge(self, updates: DataFrame, batch_id: int | str) -> None:
-        """Upsert ``updates`` (same columns as the table, without the bucket)."""
+    def merge(self, updates: DataFrame, batch_id: int | str, prepared: bool = False) -> None:
+        """Upsert ``updates`` (same columns as the table, without the bucket).
+
+        ``prepared`` updates have each key once and are persisted by the caller;
+        where they meet no earlier rows, they are written as they are.
+        """
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        staged = self._bucketed(updates).persist()
+        staged = self._bucketed(updates)
+        if not prepared:
+            staged = staged.persist()
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
             staged.unpersist()
@@ -109,8 +115,10 @@ class KeyedTable:
             folders = [f"{self.data_path}/{BUCKET}={t}" for t in present]
             current = self.spark.read.schema(self.schema).option("basePath", self.data_path).parquet(*folders)
             rows = current.unionByName(rows)
+        if present or not prepared:
+            rows = self._latest(rows)
         # one or a few files for each partition, also where one partition is much larger than the others
-        self._latest(rows).select(*columns).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
+        rows.select(*columns).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
         self._existing = self.existing() | set(touched)
         staged.unpersist()
 

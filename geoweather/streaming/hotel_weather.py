@@ -217,7 +217,8 @@ class HotelWeatherStream:
         changes = rows.select("msg_key", encode(HOTEL_DAY_FIELDS).alias("payload"), F.current_timestamp().alias("published_ts"))
         if self.publish:
             self.publish(changes.select("msg_key", "payload"))
-        self.view.merge(rows.select("*", F.lit(upto).cast("bigint").alias("msg_offset"), F.lit(0).alias("topic_part"), F.lit(False).alias(DELETED)), upto)
+        versions = rows.select("*", F.lit(upto).cast("bigint").alias("msg_offset"), F.lit(0).alias("topic_part"), F.lit(False).alias(DELETED))
+        self.view.merge(versions, upto, prepared=True)
         # written last: the folder marks the batch as published
         write_batch_folder(changes, self._path("changelog"), upto)
         rows.unpersist()
