@@ -5,6 +5,7 @@ import datetime as dt
 
 from geoweather.plans.history import repeated_rows
 from geoweather.sources.keyed_table import DELETED, KeyedTable
+from geoweather.streaming.jobs import last_published
 from geoweather.streaming.messages import each_once
 
 T0 = dt.datetime(2023, 11, 1)
@@ -40,3 +41,11 @@ def test_prepared_updates_replace_older_versions_only(spark, tmp_path):
     table.merge(updates(("a", 2, "a2"), ("b", 2, "b2")), 0, prepared=True)
     table.merge(updates(("a", 3, "a3"), ("b", 1, "b1"), ("c", 1, "c1")), 1, prepared=True)
     assert {r["value"] for r in table.read().collect()} == {"z0", "a3", "b2", "c1"}
+
+
+def test_last_published_payload_is_read_before_grouping(spark):
+    rows = [(0, "1/2023-08-01", '{"Id":1,"wthr_date":"2023-08-01","avg_tmpr_f":50.0,"avg_tmpr_c":10.0}'), (1, "1/2023-08-01", '{"Id":1,"wthr_date":"2023-08-01","avg_tmpr_f":null,"avg_tmpr_c":11.0}')]
+    found = last_published(spark.createDataFrame(rows, "batch_id bigint, msg_key string, payload string"))
+    assert [tuple(r) for r in found.collect()] == [("1/2023-08-01", 1, "2023-08-01", None, 11.0, 2)]
+    shuffled = plan_of(found).partition("Exchange")[2]
+    assert "from_json" in shuffled
