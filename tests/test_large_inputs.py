@@ -4,9 +4,10 @@ import datetime as dt
 
 
 from geoweather.plans.history import repeated_rows
+from geoweather.schemas import TOPIC_SCHEMA
 from geoweather.sources.keyed_table import DELETED, KeyedTable
 from geoweather.streaming.jobs import last_published
-from geoweather.streaming.messages import each_once
+from geoweather.streaming.messages import decoded, each_once
 
 T0 = dt.datetime(2023, 11, 1)
 
@@ -24,6 +25,12 @@ def test_copies_of_messages_are_found_without_collecting_messages(spark):
     assert "HashAggregate" not in plan_of(once)
 
 
+def test_stored_zeros_have_no_sign(spark):
+    topic = spark.createDataFrame([(0, 0, None, '{"lat":1.5,"avg_tmpr_c":-0.0}', T0)], TOPIC_SCHEMA)
+    found = decoded(topic, "weather").first()
+    assert (found["reason"], str(found["weather"]["avg_tmpr_c"]), found["weather"]["lat"]) == (None, "0.0", 1.5)
+
+
 def test_repeated_rows_are_counted_after_they_are_brought_together(spark):
     rows = spark.createDataFrame([(1.0, "a"), (1.0, "a"), (None, "b"), (None, "b"), (None, "b"), (2.0, None)], "x double, y string")
     found = repeated_rows(rows)
