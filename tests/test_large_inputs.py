@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from geoweather.plans.history import repeated_rows
 from geoweather.schemas import TOPIC_SCHEMA
 from geoweather.sources.keyed_table import DELETED, KeyedTable
-from geoweather.streaming.jobs import last_published
+from geoweather.streaming.jobs import half_of_topic, last_published
 from geoweather.streaming.messages import decoded, each_once
 
 T0 = dt.datetime(2023, 11, 1)
@@ -38,6 +39,15 @@ def test_repeated_rows_are_counted_after_they_are_brought_together(spark):
     assert "HashAggregate" not in plan_of(found).partition("Window")[2].partition("== Initial Plan ==")[0]
 
 
+def test_halves_of_a_topic_leave_messages_where_they_are(spark):
+    rows = [(part, offset, None, "{}", T0) for part, offsets in ((0, range(5)), (1, range(10, 14))) for offset in offsets]
+    topic = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    halves = [half_of_topic(topic, first) for first in (True, False)]
+    found = [sorted((r["topic_part"], r["msg_offset"]) for r in half.collect()) for half in halves]
+    assert found == [[(0, 0), (0, 1), (0, 2), (1, 10), (1, 11)], [(0, 3), (0, 4), (1, 12), (1, 13)]]
+    assert "BroadcastHashJoin" in plan_of(halves[0]) and "Window" not in plan_of(halves[0])
+
+
 def test_prepared_updates_replace_older_versions_only(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), key=["k"], order=["version"], buckets=2)
 
