@@ -1,7 +1,9 @@
 import random
 from functools import cache
 
+from geoweather.llm import line_dedup
 from geoweather.llm.line_dedup import duplicate_lines, remove_lines
+from geoweather.llm.tables import Workspace
 
 
 def test_changed_words_are_found_at_any_length(documents, workspace):
@@ -101,5 +103,25 @@ def test_near_copies_around_a_passage_that_many_lines_share(documents, workspace
     assert len(removed) >= 490
 
 
+def test_links_do_not_depend_on_how_a_crowded_bucket_is_dealt_out(spark, documents, monkeypatch):
+    rng = random.Random(21)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(2000)]
+    passage = rng.choices(words, k=25)
+    lines = []
+    for _ in range(150):
+        own = rng.choices(words, k=25)
+        changed = list(own)
+        for at in rng.sample(range(25), 9):
+            changed[at] = rng.choice(words)
+        lines += [" ".join(own[:12] + passage + own[12:]), " ".join(changed[:12] + passage + changed[12:])]
+    found = []
+    for compared in (10, 1000):
+        monkeypatch.setattr(line_dedup, "COMPARED", compared)
+        rows = duplicate_lines(documents(lines), Workspace.create(spark, "crowded")).collect()
+        found.append({r["id"] for r in rows if r["removed"]})
+    assert found[0] == found[1]
+    assert len(found[0]) > 100
+
+
 def test_empty_table(documents, workspace):
     assert duplicate_lines(documents([]), workspace).count() == 0
