@@ -2,7 +2,7 @@ import random
 from functools import cache
 
 from geoweather.llm import line_dedup
-from geoweather.llm.line_dedup import duplicate_lines, remove_lines
+from geoweather.llm.line_dedup import duplicate_lines, edits, edits_together, likely, remove_lines
 from geoweather.llm.tables import Workspace
 
 
@@ -123,5 +123,23 @@ def test_links_do_not_depend_on_how_a_crowded_bucket_is_dealt_out(spark, documen
     assert len(found[0]) > 100
 
 
+def test_batched_edit_distances_equal_the_whole_table():
+    rng = random.Random(2)
+    texts = ["", "a"] + ["".join(rng.choices("abcé字", k=rng.randrange(150))) for _ in range(60)]
+    pairs = [(x, rng.choice(texts)) for x in texts] + [(x, x[:40] + "d" + x[45:]) for x in texts]
+    wanted = [edit_distance(x, y) for x, y in pairs]
+    assert [edits(x, y) for x, y in pairs] == wanted
+    assert edits_together(*map(list, zip(*pairs))).tolist() == wanted
+
+
+def test_only_wanted_rows_are_left_to_shuffle(spark):
+    """The texts of lines without a similar one need not leave their task."""
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS key")
+    wanted = rows.where("id % 100 = 0").select("key")
+    found = {r["id"] for r in likely(rows, wanted, "key").collect()}
+    assert set(range(0, 20_000, 100)) <= found
+    assert len(found) < 250
+
+
 def test_empty_table(documents, workspace):
     assert duplicate_lines(documents([]), workspace).count() == 0
