@@ -1,6 +1,9 @@
 import random
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+
 from geoweather.llm import line_dedup
 from geoweather.llm.line_dedup import duplicate_lines, edits, edits_together, likely, remove_lines
 from geoweather.llm.tables import Workspace
@@ -132,6 +135,34 @@ def test_batched_edit_distances_equal_the_whole_table():
     assert edits_together(*map(list, zip(*pairs))).tolist() == wanted
 
 
+def test_hopeless_pairs_are_given_up_early_and_others_measured_exactly():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdé", k=rng.randrange(1, 150))) for _ in range(40)]
+    pairs = [(x, rng.choice(texts)) for x in texts] + [(x, x[:40] + "d" + x[45:] + "a") for x in texts]
+    wanted = [edit_distance(x, y) for x, y in pairs]
+    allowed = np.array([max(map(len, pair)) // 5 for pair in pairs])
+    for found in ([edits(x, y, most) for (x, y), most in zip(pairs, allowed)], edits_together(*map(list, zip(*pairs)), allowed)):
+        assert all(n == w if w <= most else n > most for n, w, most in zip(found, wanted, allowed))
+
+
+def test_letters_are_compared_only_where_words_leave_it_open(monkeypatch):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(200)]
+    lines = [rng.choices(words, k=size) for size in (12, 40, 90, 400)]
+    moved = [line[::-1] for line in lines]
+    changed = [[*line[:5], "other", *line[6:]] for line in lines]
+    longer = [[*line[:5], "other", *line[5:]] for line in lines]
+    compared = []
+    together, alone = edits_together, edits
+    monkeypatch.setattr(line_dedup, "edits_together", lambda x, y, most: compared.extend(x) or together(x, y, most))
+    monkeypatch.setattr(line_dedup, "edits", lambda x, y, most: compared.extend([x] * isinstance(x, str)) or alone(x, y, most))
+    for others, agree, letters in ((moved, False, 0), (changed, True, 0), (longer, True, 4)):
+        compared.clear()
+        sides = (pa.array([" ".join(line) for line in side]) for side in (lines, others))
+        assert line_dedup.similar(0.8)(*sides).to_pylist() == [agree] * 4
+        assert len(compared) == letters
+
+
 def test_only_wanted_rows_are_left_to_shuffle(spark):
     """The texts of lines without a similar one need not leave their task."""
     rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS key")
