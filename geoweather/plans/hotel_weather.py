@@ -35,12 +35,13 @@ def daily_stats(
     ``hotels``: accepted hotel messages (an Id may have several);
     ``days``: one row per calendar date with ``wthr_date, year, month, day``;
     ``readings``: weather rows with ``lat, lng, wthr_date, avg_tmpr_c,
-    avg_tmpr_f``.  A reading counts for a hotel-day once per message of the
+    avg_tmpr_f``, and their ``cell`` if it is known.  A reading counts for a hotel-day once per message of the
     Id whose ``hotel_cell`` equals the reading's 4-character cell, on the
     same date.
     """
     n_days = hd.calendar_size(days)
-    stats = hd.on_calendar(cell_day_stats(with_cell(readings)), days, n_days <= max_broadcast_days)
+    readings = readings if "cell" in readings.columns else with_cell(readings)
+    stats = hd.on_calendar(cell_day_stats(readings), days, n_days <= max_broadcast_days)
     by_hotel = hd.stats_by_hotel(hotel_cells(hotels, hotel_cell), stats, salt_buckets)
     attrs = HOTEL_ATTRS + (extra_attrs or [])
     dims = hotel_dimension(hotels, extra=extra_attrs)

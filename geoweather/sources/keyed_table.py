@@ -95,7 +95,7 @@ class KeyedTable:
     def merge(self, updates: DataFrame, batch_id: int | str, prepared: bool = False) -> None:
         """Upsert ``updates`` (same columns as the table, without the bucket).
 
-        ``prepared`` updates have each key once and are persisted by the caller;
+        ``prepared`` updates have each key once and are persisted or stored by the caller;
         where they meet no earlier rows, they are written as they are.
         """
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -201,6 +201,21 @@ def test_corrections_bring_in_what_came_too_late(spark, live):
     assert jobs.correct_view(job, wanted).count() == 0
 
 
+def test_corrections_come_from_the_messages_that_the_job_decoded(spark, live):
+    """The topics are not decoded a second time."""
+    from geoweather.plans.hotel_weather import hotel_daily_weather_from_topic
+
+    live.deliver("day", [day("2019-07-20")])
+    live.deliver("hotel", [hotel(1, HERE), hotel(1, HERE)])
+    live.deliver("weather", [reading(HERE, "2019-07-20", 10.0), reading(HERE, "2019-07-21", 30.0)], days=1)
+    live.deliver("weather", [reading(HERE, "2019-07-20", 20.0)], days=40)
+    job = live.job().drain()
+    wanted = jobs.without_windows(job.messages)
+    assert wanted.inputFiles() and all(job.messages.folder in file for file in wanted.inputFiles())
+    assert wanted.collect() == hotel_daily_weather_from_topic(spark, live.folder).collect()
+    assert [(r["Id"], r["avg_tmpr_c"]) for r in wanted.collect()] == [(1, 15.0)]
+
+
 def test_an_empty_row_is_taken_back_when_an_earlier_reading_is_delivered_late(spark, live, tmp_path):
     from geoweather.streaming.messages import MessageStore, decoded_together
     from geoweather.streaming.runner import run, write_batch_folder
